@@ -82,7 +82,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
     parent_keys = parent.select(F.col(parent_key or key).alias(key)).distinct()
     return child.filter(F.col(key).isNotNull()).join(
         lookup_side(parent_keys), on=key, how="left_anti"
-    )
+    ).select(*[F.col(f"`{c}`") for c in child.columns])
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
