@@ -14,7 +14,7 @@ data is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import feed
@@ -90,3 +90,10 @@ def feed_pairs_of(payloads: DataFrame) -> DataFrame:
 
 def feed_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_pairs_of(read_source(spark, source_dir, "oos_payloads"))
+
+
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return the number of rows it wrote, counted while writing."""
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get["rows"])

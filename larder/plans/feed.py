@@ -26,7 +26,6 @@ from larder.sources.paths import require_complete
 from larder.sources.tables import read_source
 
 PAIRS_TABLE = "out_of_stock"
-QUARANTINE_TABLE = "oos_quarantine"
 
 
 def land_feed_bronze(payloads: DataFrame, lake: str, load_date) -> str:
@@ -51,17 +50,24 @@ def read_feed_bronze(spark: SparkSession, lake: str, load_date) -> DataFrame:
 
 def feed_extract_job(
     spark: SparkSession, payloads: DataFrame, lake: str, load_date: str | dt.date
-) -> dict[str, str]:
-    """Bronze landing, quarantine of rejected calls and silver pairs for one load day."""
-    land_feed_bronze(payloads, lake, load_date)
+) -> tuple[int, int]:
+    """Bronze landing, quarantine of rejected calls and silver pairs for one load day.
+
+    Returns (calls landed in bronze, distinct pairs written to silver).
+    """
+    calls_landed = common.write_counted(
+        payloads, lambda d: land_feed_bronze(d, lake, load_date)
+    )
     calls = common.checked_calls(read_feed_bronze(spark, lake, load_date))
     rejected = calls.filter(F.col("reason").isNotNull()).select(
         "fetch_id", "feed_date", "page", "http_status", "reason", "body"
     ).distinct()
-    quarantine = snapshots.snapshot_write(rejected, f"{lake}/silver", QUARANTINE_TABLE, load_date)
+    snapshots.snapshot_write(rejected, f"{lake}/quarantine", FEED_TABLE, load_date)
     pairs = common.feed_pairs_of(read_feed_bronze(spark, lake, load_date))
-    silver = snapshots.snapshot_write(pairs, f"{lake}/silver", PAIRS_TABLE, load_date)
-    return {"quarantine": quarantine, "pairs": silver}
+    written = common.write_counted(
+        pairs, lambda d: snapshots.snapshot_write(d, f"{lake}/silver", PAIRS_TABLE, load_date)
+    )
+    return calls_landed, written
 
 
 def feed_extract(spark: SparkSession, source_dir: str, load_date: str = "2024-01-01") -> DataFrame:
