@@ -299,3 +299,11 @@ def _profile_sql(table: str) -> str:
 COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_sql(t) for t in DATABASE_TABLES + [FEED_TABLE]
 )
+
+
+def dedup_rows_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with exact copies removed (all six columns, NULL equal to NULL)."""
+    return dedup_rows(read_source(spark, source_dir, "order_lines"))
+
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM order_lines"
