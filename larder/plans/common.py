@@ -14,6 +14,9 @@ data is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +100,16 @@ def write_counted(df: DataFrame, write) -> int:
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 4) -> list:
+    """Run independent Spark actions from several threads; results in task order.
+
+    Spark schedules jobs submitted from different threads side by side, so small
+    table loads fill the cores that a single large load leaves idle.
+    """
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]

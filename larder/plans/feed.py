@@ -28,11 +28,21 @@ from larder.sources.tables import read_source
 PAIRS_TABLE = "out_of_stock"
 
 
-def land_feed_bronze(payloads: DataFrame, lake: str, load_date) -> str:
-    """Store raw calls as JSON lines for the load day, one folder per requested day."""
+def land_feed_bronze(payloads: DataFrame, lake: str, load_date) -> int:
+    """Store raw calls as JSON lines for the load day, one folder per requested day.
+
+    Rows are range-partitioned by requested day first, so each day's calls are
+    written by one task into one file instead of one file per task and day.  The
+    partition count is the cluster's parallelism (given explicitly, so adaptive
+    execution does not merge the ranges into one writing task).  Returns the number
+    of calls written, counted after the range sampling so it counts each row once.
+    """
     path = snapshots.day_path(f"{lake}/bronze", FEED_TABLE, load_date)
-    payloads.write.mode("overwrite").partitionBy("feed_date").json(path)
-    return path
+    tasks = payloads.sparkSession.sparkContext.defaultParallelism
+    ranged = payloads.repartitionByRange(tasks, "feed_date")
+    return common.write_counted(
+        ranged, lambda d: d.write.mode("overwrite").partitionBy("feed_date").json(path)
+    )
 
 
 def read_feed_bronze(spark: SparkSession, lake: str, load_date) -> DataFrame:
@@ -53,20 +63,25 @@ def feed_extract_job(
 ) -> tuple[int, int]:
     """Bronze landing, quarantine of rejected calls and silver pairs for one load day.
 
+    The calls are persisted once; the rows landed in bronze are the rows the
+    quarantine and the silver pairs are computed from, so a retried task never sees
+    different calls and the landed folders need not be listed again.
     Returns (calls landed in bronze, distinct pairs written to silver).
     """
-    calls_landed = common.write_counted(
-        payloads, lambda d: land_feed_bronze(d, lake, load_date)
-    )
-    calls = common.checked_calls(read_feed_bronze(spark, lake, load_date))
-    rejected = calls.filter(F.col("reason").isNotNull()).select(
-        "fetch_id", "feed_date", "page", "http_status", "reason", "body"
-    ).distinct()
-    snapshots.snapshot_write(rejected, f"{lake}/quarantine", FEED_TABLE, load_date)
-    pairs = common.feed_pairs_of(read_feed_bronze(spark, lake, load_date))
-    written = common.write_counted(
-        pairs, lambda d: snapshots.snapshot_write(d, f"{lake}/silver", PAIRS_TABLE, load_date)
-    )
+    landed = payloads.persist()
+    try:
+        calls_landed = land_feed_bronze(landed, lake, load_date)
+        calls = common.checked_calls(landed)
+        rejected = calls.filter(F.col("reason").isNotNull()).select(
+            "fetch_id", "feed_date", "page", "http_status", "reason", "body"
+        ).distinct()
+        snapshots.snapshot_write(rejected, f"{lake}/quarantine", FEED_TABLE, load_date)
+        written = common.write_counted(
+            common.feed_pairs_of(landed),
+            lambda d: snapshots.snapshot_write(d, f"{lake}/silver", PAIRS_TABLE, load_date),
+        )
+    finally:
+        landed.unpersist()
     return calls_landed, written
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from larder.operators.checks import Rule, reconcile, with_reasons
 from larder.operators.relational import dedup_rows, lookup_side
-from larder.plans.common import ORDER_COLUMNS, write_counted
+from larder.plans.common import ORDER_COLUMNS, run_concurrently, write_counted
 from larder.plans.quality import order_rules
 from larder.schemas import DATABASE_TABLES, SOURCE_SCHEMAS
 from larder.session import run_folder
@@ -61,10 +61,10 @@ def export_bronze_job(
     tables: Sequence[str] = DATABASE_TABLES,
 ) -> list[tuple[str, int]]:
     """Export each table in full, with no filter, to the day's bronze snapshot."""
-    return [
-        (t, export_table_to_bronze(read_source(spark, source_dir, t), lake, t, load_date))
-        for t in tables
-    ]
+    def export(t):
+        return lambda: (t, export_table_to_bronze(read_source(spark, source_dir, t), lake, t, load_date))
+
+    return run_concurrently([export(t) for t in tables])
 
 
 def export_bronze_snapshot(
@@ -126,13 +126,19 @@ def ingest_tables_job(
     load_date,
     tables: Sequence[str] = DATABASE_TABLES,
 ) -> list[tuple[str, int, int]]:
-    """Bronze then silver for every listed table; (table, bronze rows, silver rows)."""
-    out = []
-    for t in tables:
-        bronze = export_table_to_bronze(read_source(spark, source_dir, t), lake, t, load_date)
-        silver = bronze_to_silver_job(spark, lake, t, load_date)
-        out.append((t, bronze, silver))
-    return out
+    """Bronze then silver for every listed table; (table, bronze rows, silver rows).
+
+    Tables are independent, so they are processed concurrently; each table's own
+    day folders are replaced as a whole, so a failure in one leaves the others'
+    days complete.
+    """
+    def ingest(t):
+        def run():
+            bronze = export_table_to_bronze(read_source(spark, source_dir, t), lake, t, load_date)
+            return t, bronze, bronze_to_silver_job(spark, lake, t, load_date)
+        return run
+
+    return run_concurrently([ingest(t) for t in tables])
 
 
 def ingest_tables(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.plans import warehouse as wh
+from larder.plans.common import run_concurrently
 from larder.plans.feed import PAIRS_TABLE, feed_extract_job
 from larder.plans.layers import DEFAULT_DAY, ingest_tables_job, quarantine_root, read_silver
 from larder.schemas import DATABASE_TABLES, FEED_TABLE
@@ -50,8 +51,8 @@ def read_silver_inputs(
     return {t: read_silver(spark, lake, t, load_date) for t in tables}
 
 
-def build_star(silver: dict[str, DataFrame], names: Sequence[str] = STAR_TABLES):
-    """Warehouse tables from silver: name -> (rows, quarantined rows or None)."""
+def star_builders(silver: dict[str, DataFrame]):
+    """Builders of the warehouse tables: name -> () -> (rows, quarantined rows or None)."""
     s = silver
     builders = {
         "dim_clients": lambda: (wh.dim_clients(s["shoppers"]), None),
@@ -73,6 +74,12 @@ def build_star(silver: dict[str, DataFrame], names: Sequence[str] = STAR_TABLES)
         "orders_fact": lambda: (wh.orders_fact(s["order_lines"]), None),
         "out_of_stock_fact": lambda: (wh.out_of_stock_fact(s[PAIRS_TABLE]), None),
     }
+    return builders
+
+
+def build_star(silver: dict[str, DataFrame], names: Sequence[str] = STAR_TABLES):
+    """Warehouse tables from silver: name -> (rows, quarantined rows or None)."""
+    builders = star_builders(silver)
     return {name: builders[name]() for name in names}
 
 
@@ -96,11 +103,17 @@ def load_tables_job(
     inputs: Sequence[str],
 ) -> DataFrame:
     """Write the named warehouse tables from the day's silver; row counts read back."""
-    silver = read_silver_inputs(spark, lake, load_date, inputs)
-    for name, (rows, rejected) in build_star(silver, names).items():
-        warehouse.overwrite(name, rows)
-        if rejected is not None:
-            snapshots.snapshot_write(rejected, quarantine_root(lake), name, load_date)
+    builders = star_builders(read_silver_inputs(spark, lake, load_date, inputs))
+
+    def load(name):
+        def run():
+            rows, rejected = builders[name]()
+            warehouse.overwrite(name, rows)
+            if rejected is not None:
+                snapshots.snapshot_write(rejected, quarantine_root(lake), name, load_date)
+        return run
+
+    run_concurrently([load(n) for n in names], max_workers=8)
     return table_counts(spark, warehouse, names)
 
 

@@ -11,8 +11,8 @@ options are fixed here once:
 
 Typed reads take column names from the header and cast by name, so a file whose
 header lists the columns in another order never swaps values between columns.
-Multi-line parsing makes each file unsplittable; writers therefore produce one file
-per task, which keeps files bounded at any scale.
+Multi-line parsing makes each file unsplittable; writers therefore cap the rows per
+file, which keeps files bounded and reads parallel at any scale.
 """
 
 from __future__ import annotations
@@ -21,8 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows per bronze file: multi-line CSV cannot be split on read, so files are kept
+# bounded (tens of MB) to let every later read run in parallel.
+MAX_ROWS_PER_FILE = 200_000
+
 WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
