@@ -41,9 +41,17 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def lookup_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a lookup for broadcast when its measured size is within the bound."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def lookup_side(
+    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """Mark a lookup for broadcast when its measured size is within the bound.
+
+    ``bound_by`` is a cheaper frame with at least as many rows as ``df`` (for a
+    lookup made by grouping or distinct, the table it was made from); counting it
+    with an early stop proves the bound without running the aggregation twice.
+    """
+    probe = bound_by if bound_by is not None else df
+    return F.broadcast(df) if fits_broadcast(probe, max_rows) else df
 
 
 def left_lookup(

@@ -81,13 +81,13 @@ def _flag_orphans(df: DataFrame, refs, spark: SparkSession, source_dir: str) ->
     """Add one boolean per reference: non-NULL and matching no parent row."""
     flags = []
     for i, (_, col, parent, parent_col) in enumerate(refs):
+        parent_rows = read_source(spark, source_dir, parent)
         keys = (
-            read_source(spark, source_dir, parent)
-            .select(F.col(parent_col).alias(f"_k{i}"))
+            parent_rows.select(F.col(parent_col).alias(f"_k{i}"))
             .distinct()
             .withColumn(f"_hit{i}", F.lit(True))
         )
-        df = df.join(lookup_side(keys), df[col] == F.col(f"_k{i}"), "left")
+        df = df.join(lookup_side(keys, bound_by=parent_rows), df[col] == F.col(f"_k{i}"), "left")
         flags.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
     orphan = F.lit(False)
     for flag in flags:

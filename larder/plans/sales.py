@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import iso_week, iso_week_year, month_start, months_between_starts
 from larder.operators.relational import left_lookup, lookup_side
 from larder.plans import common
+from larder.session import shared_root
 from larder.sources.tables import read_source
 
 
@@ -92,8 +93,9 @@ def top_products_by_department(spark: SparkSession, source_dir: str, top: int =
     ``top`` rows per department leave each task.
     """
     totals = common.sales_lines(spark, source_dir).groupBy("product_id").agg(_qty())
-    depts = common.product_departments(spark, source_dir).filter(F.col("department_id").isNotNull())
-    ranked = totals.join(lookup_side(depts), "product_id").withColumn(
+    products = read_source(spark, source_dir, "products")
+    depts = common.product_departments_of(products).filter(F.col("department_id").isNotNull())
+    ranked = totals.join(lookup_side(depts, bound_by=products), "product_id").withColumn(
         "rank",
         F.row_number().over(
             Window.partitionBy("department_id").orderBy(F.desc("quantity"), "product_id")
@@ -325,22 +327,31 @@ def product_pair_cooccurrence(
 ) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` baskets.
 
-    Only products that are themselves in ``min_orders`` baskets can form such a
-    pair, so baskets are first pruned to those products.  Pair counts are combined
-    per task right after the self-join (partial aggregation), so the shuffle carries
-    distinct pairs per task, and adaptive execution splits an oversized basket's
-    join partition across tasks.
+    Baskets (distinct order and product) are materialised once in the shared
+    checkpoint folder, since every later step reads them.  Only products that are
+    themselves in ``min_orders`` baskets can form such a pair, so baskets are pruned
+    to those products before the self-join.  Both join sides are the same plan, so
+    Spark shuffles the pruned baskets once and reuses that exchange; pair counts
+    are combined in each task right after the join (partial aggregation), and
+    adaptive execution splits an oversized basket's partition across tasks.
     """
-    baskets = common.sales_lines(spark, source_dir).select("order_id", "product_id").distinct()
+    shared_root(spark)
+    baskets = (
+        common.sales_lines(spark, source_dir)
+        .select("order_id", "product_id")
+        .distinct()
+        .checkpoint(eager=True)
+    )
     product_baskets = baskets.groupBy("product_id").agg(_one().alias("baskets"))
     frequent = product_baskets.filter(F.col("baskets") >= min_orders)
-    items = baskets.join(lookup_side(frequent.select("product_id")), "product_id", "left_semi")
-    a = items.select("order_id", F.col("product_id").alias("product_a"))
-    b = items.select("order_id", F.col("product_id").alias("product_b"))
+    items = baskets.join(
+        lookup_side(frequent.select("product_id"), bound_by=product_baskets), "product_id", "left_semi"
+    )
+    x, y = items.alias("x"), items.alias("y")
     pairs = (
-        a.join(b, "order_id")
-        .filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        x.join(y, F.col("x.order_id") == F.col("y.order_id"))
+        .filter(F.col("x.product_id") < F.col("y.product_id"))
+        .groupBy(F.col("x.product_id").alias("product_a"), F.col("y.product_id").alias("product_b"))
         .agg(_one().alias("orders"))
         .filter(F.col("orders") >= min_orders)
     )
@@ -348,8 +359,8 @@ def product_pair_cooccurrence(
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     return (
-        pairs.join(lookup_side(fa), "product_a")
-        .join(lookup_side(fb), "product_b")
+        pairs.join(lookup_side(fa, bound_by=product_baskets), "product_a")
+        .join(lookup_side(fb, bound_by=product_baskets), "product_b")
         .select(
             "product_a",
             "product_b",
