@@ -265,3 +265,35 @@ SELECT DISTINCT o.* FROM order_lines o
 WHERE o.client_id IS NOT NULL AND o.quantity > 0
   AND EXISTS (SELECT 1 FROM products p WHERE p.product_id = o.product_id)
 """
+
+
+# ---------------------------------------------------------------- single-sink queries
+
+def parquet_scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A source table read as stored."""
+    from larder.sources.tables import parquet_scan, source_path
+
+    return parquet_scan(spark, source_path(source_dir, "shoppers"))
+
+
+def silver_parquet_sink(spark: SparkSession, source_dir: str, table: str = "products") -> DataFrame:
+    """Write a table to one silver day twice and read it back: the second write replaces the first."""
+    lake = run_folder(spark, "lake")
+    df = read_source(spark, source_dir, table)
+    snapshots.snapshot_write(df, silver_root(lake), table, DEFAULT_DAY)
+    snapshots.snapshot_write(df, silver_root(lake), table, DEFAULT_DAY)
+    return read_silver(spark, lake, table, DEFAULT_DAY)
+
+
+def bronze_csv_sink(spark: SparkSession, source_dir: str, table: str = "shoppers") -> DataFrame:
+    """Land a table in bronze twice and read it back with its schema; repeats survive."""
+    lake = run_folder(spark, "lake")
+    df = read_source(spark, source_dir, table)
+    export_table_to_bronze(df, lake, table, DEFAULT_DAY)
+    export_table_to_bronze(df, lake, table, DEFAULT_DAY)
+    return read_bronze(spark, lake, table, DEFAULT_DAY, SOURCE_SCHEMAS[table])
+
+
+PARQUET_SCAN_SQL = "SELECT * FROM shoppers"
+SILVER_PARQUET_SINK_SQL = "SELECT * FROM products"
+BRONZE_CSV_SINK_SQL = "SELECT * FROM shoppers"

@@ -254,3 +254,61 @@ FROM products p
 LEFT JOIN aisles a ON p.aisle_id = a.aisle_id
 LEFT JOIN departments d ON p.department_id = d.department_id
 """
+
+
+# ---------------------------------------------------------------- single-operator queries
+
+def dim_clients_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client dimension as loaded (id and name) from silver shoppers, without a sink."""
+    return dim_clients(_silver(spark, source_dir, "shoppers"))
+
+
+def dim_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flattened product dimension from silver products, aisles and departments."""
+    return dim_products(
+        _silver(spark, source_dir, "products"),
+        _silver(spark, source_dir, "aisles"),
+        _silver(spark, source_dir, "departments"),
+    )
+
+
+def left_lookup_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with their aisle names through one left lookup, as given."""
+    from larder.operators.relational import left_lookup
+
+    return left_lookup(
+        read_source(spark, source_dir, "products"), read_source(spark, source_dir, "aisles"), "aisle_id"
+    )
+
+
+def project_columns_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids and names, repeats kept."""
+    from larder.operators.relational import project_columns
+
+    return project_columns(read_source(spark, source_dir, "products"), ["product_id", "product_name"])
+
+
+def rename_columns_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shoppers with the client name under its warehouse column name."""
+    from larder.operators.relational import rename_columns
+
+    return rename_columns(read_source(spark, source_dir, "shoppers"), {"fullname": "client_name"})
+
+
+DIM_CLIENTS_SQL = "SELECT client_id, fullname AS client_name FROM (SELECT DISTINCT * FROM shoppers) s"
+
+DIM_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_name, a.aisle, d.department
+FROM (SELECT DISTINCT * FROM products) p
+LEFT JOIN (SELECT DISTINCT * FROM aisles) a ON p.aisle_id = a.aisle_id
+LEFT JOIN (SELECT DISTINCT * FROM departments) d ON p.department_id = d.department_id
+"""
+
+LEFT_LOOKUP_SQL = """
+SELECT p.aisle_id, p.product_id, p.product_name, p.department_id, a.aisle
+FROM products p LEFT JOIN aisles a ON p.aisle_id = a.aisle_id
+"""
+
+PROJECT_COLUMNS_SQL = "SELECT product_id, product_name FROM products"
+
+RENAME_COLUMNS_SQL = "SELECT client_id, fullname AS client_name, location_area_id FROM shoppers"
