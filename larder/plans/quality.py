@@ -96,29 +96,36 @@ def _flag_orphans(df: DataFrame, refs, spark: SparkSession, source_dir: str) ->
 
 
 def table_quality(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """rows, distinct_rows, conflicting_keys and orphan_rows of one source table."""
+    """rows, distinct_rows, conflicting_keys and orphan_rows of one source table.
+
+    The table is read once: each distinct row is counted with its multiplicity, and
+    every measure is derived from those counted rows, so parent lookups run on
+    distinct rows and repeats are weighted rather than joined again.
+    """
     df = read_source(spark, source_dir, table)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     refs = [r for r in REFERENCES if r[0] == table]
-    flagged = _flag_orphans(df, refs, spark, source_dir) if refs else df.withColumn(
+    flagged = _flag_orphans(counted, refs, spark, source_dir) if refs else counted.withColumn(
         "_orphan", F.lit(False)
     )
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.lit(0).cast("bigint").alias("distinct_rows"),
+    totals = flagged.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.lit(0).cast("bigint").alias("conflicting_keys"),
-        F.count(F.when(F.col("_orphan"), 1)).alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
-    versions = dedup_rows(df).groupBy(df.columns[0]).agg(F.count(F.lit(1)).alias("v"))
-    conflicting = (
-        F.lit(0) if table == "order_lines" else F.count(F.when(F.col("v") >= 2, 1))
-    )
-    distinct = versions.agg(
+    if table == "order_lines":
+        conflicting = F.lit(0)
+    else:
+        conflicting = F.count(F.when(F.col("v") >= 2, 1))
+    versions = counted.groupBy(df.columns[0]).agg(F.count(F.lit(1)).alias("v"))
+    conflicts = versions.agg(
         F.lit(0).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.lit(0).cast("bigint").alias("distinct_rows"),
         conflicting.cast("bigint").alias("conflicting_keys"),
         F.lit(0).cast("bigint").alias("orphan_rows"),
     )
-    return counts.unionByName(distinct).agg(
+    return totals.unionByName(conflicts).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in
           ("rows", "distinct_rows", "conflicting_keys", "orphan_rows")]
     ).select(F.lit(table).alias("table_name"), "*")
