@@ -22,25 +22,37 @@ from pyspark.sql import functions as F
 
 from larder.functions import feed
 from larder.operators.relational import dedup_rows
-from larder.sources.tables import read_source
+from larder.sources.tables import SilverDay, is_deduplicated, read_source
+
+# Silver table holding the feed's distinct (product_id, stock_date) pairs.
+OUT_OF_STOCK_PAIRS = "out_of_stock"
 
 ORDER_COLUMNS = ["order_id", "product_id", "client_id", "store_id", "quantity", "order_date"]
 
 
-def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dedup_rows(read_source(spark, source_dir, "order_lines"))
+def distinct_source(spark: SparkSession, source_dir, table: str) -> DataFrame:
+    """A source table without exact repeats (silver tables are already distinct)."""
+    df = read_source(spark, source_dir, table)
+    return df if is_deduplicated(source_dir) else dedup_rows(df)
+
 
+def order_lines(spark: SparkSession, source_dir) -> DataFrame:
+    return distinct_source(spark, source_dir, "order_lines")
 
-def sales_lines_of(lines: DataFrame, buyers_only: bool = False) -> DataFrame:
+
+def sales_lines_of(lines: DataFrame, buyers_only: bool = False, distinct: bool = False) -> DataFrame:
     cond = (F.col("quantity") > 0) & F.col("order_date").isNotNull()
     if buyers_only:
         cond = cond & F.col("client_id").isNotNull()
-    return dedup_rows(lines.filter(cond))
+    filtered = lines.filter(cond)
+    return filtered if distinct else dedup_rows(filtered)
 
 
-def sales_lines(spark: SparkSession, source_dir: str, buyers_only: bool = False) -> DataFrame:
+def sales_lines(spark: SparkSession, source_dir, buyers_only: bool = False) -> DataFrame:
     """Distinct order lines with quantity above 0 and a known day (and client)."""
-    return sales_lines_of(read_source(spark, source_dir, "order_lines"), buyers_only)
+    return sales_lines_of(
+        read_source(spark, source_dir, "order_lines"), buyers_only, is_deduplicated(source_dir)
+    )
 
 
 def product_departments_of(products: DataFrame) -> DataFrame:
@@ -91,7 +103,10 @@ def feed_pairs_of(payloads: DataFrame) -> DataFrame:
     return feed_items(payloads).select("product_id", "stock_date").distinct()
 
 
-def feed_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_pairs(spark: SparkSession, source_dir) -> DataFrame:
+    """Out-of-stock pairs: extracted from the logged calls, or read from silver."""
+    if isinstance(source_dir, SilverDay):
+        return read_source(spark, source_dir, OUT_OF_STOCK_PAIRS)
     return feed_pairs_of(read_source(spark, source_dir, "oos_payloads"))
 
 

@@ -25,7 +25,7 @@ from larder.sources import snapshots
 from larder.sources.paths import require_complete
 from larder.sources.tables import read_source
 
-PAIRS_TABLE = "out_of_stock"
+PAIRS_TABLE = common.OUT_OF_STOCK_PAIRS
 
 
 def land_feed_bronze(payloads: DataFrame, lake: str, load_date) -> int:

@@ -65,7 +65,7 @@ def key_conflicts_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_catalog_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose distinct catalogue rows disagree, with distinct values of each field."""
     return (
-        dedup_rows(read_source(spark, source_dir, "products"))
+        common.distinct_source(spark, source_dir, "products")
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("versions"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.functions.dates import day_key, iso_week, iso_weekday
 from larder.operators.checks import conform_schema
-from larder.operators.relational import dedup_rows, left_lookup_chain
+from larder.operators.relational import left_lookup_chain
 from larder.plans import common
 from larder.sources.tables import read_source
 
@@ -97,8 +97,8 @@ def fact_days(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def _silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return dedup_rows(read_source(spark, source_dir, table))
+def _silver(spark: SparkSession, source_dir, table: str) -> DataFrame:
+    return common.distinct_source(spark, source_dir, table)
 
 
 def dim_clients_keyed_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,21 +1,48 @@
-"""Scans of the operational source tables.
-
-Each source table is one Parquet dataset named ``<table>.parquet`` inside a source
-folder.  Scans are lazy; Catalyst prunes columns and pushes filters into them.
+"""Scans of the operational source tables, raw or from one day of the silver layer.
+
+A source is either a folder holding one Parquet dataset per table
+(``<table>.parquet``, the raw export) or a ``SilverDay``: the typed, deduplicated
+tables a daily ingestion wrote.  Jobs accept both.  Reading silver lets reports
+skip the full-table dedup that raw rows need, and the out-of-stock feed is then
+read as its already extracted (product, day) pairs.  Scans are lazy; Catalyst
+prunes columns and pushes filters into them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources import snapshots
+
+
+@dataclass(frozen=True)
+class SilverDay:
+    """The silver layer of one load day below a lake root."""
+
+    lake: str
+    load_date: str
+
+    @property
+    def root(self) -> str:
+        return f"{self.lake.rstrip('/')}/silver"
+
 
 def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Parquet scan of one source table with its stored schema."""
-    return spark.read.parquet(source_path(source_dir, table))
+def read_source(spark: SparkSession, source, table: str) -> DataFrame:
+    """One source table: a raw Parquet scan, or the table's silver snapshot for the day."""
+    if isinstance(source, SilverDay):
+        return snapshots.snapshot_read(spark, source.root, table, source.load_date)
+    return spark.read.parquet(source_path(source, table))
+
+
+def is_deduplicated(source) -> bool:
+    """True when the source's tables hold no exact repeated rows."""
+    return isinstance(source, SilverDay)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -80,3 +80,38 @@ SKEW_CHECKED = [
 @pytest.mark.parametrize("query,sql", SKEW_CHECKED, ids=[q.__name__ for q, _ in SKEW_CHECKED])
 def test_hot_keys_give_exact_results(no_broadcast, skewed_dir, query, sql):
     assert_same_rows(query(no_broadcast, skewed_dir), sql, skewed_dir)
+
+
+@pytest.fixture(scope="module")
+def silver_day(spark, tmp_path_factory):
+    """One day of the silver layer ingested from sf0.01."""
+    from larder.plans.star import ingest_day
+    from larder.sources.tables import SilverDay
+
+    lake = str(tmp_path_factory.mktemp("lake"))
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ingest_day(spark, src, lake, "2024-01-01")
+    return SilverDay(lake, "2024-01-01")
+
+
+OVER_SILVER = [
+    (sales.daily_sales_by_store, sales.DAILY_SALES_BY_STORE_SQL),
+    (sales.quantity_by_department_year, sales.QUANTITY_BY_DEPARTMENT_YEAR_SQL),
+    (sales.client_cohort_retention, sales.CLIENT_COHORT_RETENTION_SQL),
+    (sales.store_type_sales_share, sales.STORE_TYPE_SALES_SHARE_SQL),
+    (feed.lost_sales_estimate, feed.LOST_SALES_ESTIMATE_SQL),
+    (feed.out_of_stock_days_by_product, feed.OUT_OF_STOCK_DAYS_BY_PRODUCT_SQL),
+    (wh.orders_fact_query, wh.ORDERS_FACT_SQL),
+    (wh.dim_dates_query, wh.DIM_DATES_SQL),
+    (wh.dim_stores_query, wh.DIM_STORES_SQL),
+    (quality.product_catalog_conflicts, quality.PRODUCT_CATALOG_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", OVER_SILVER, ids=[q.__name__ for q, _ in OVER_SILVER])
+def test_reports_over_silver_match_raw(spark, silver_day, sf_mid, query, sql):
+    df = query(spark, silver_day)
+    if query is not wh.dim_dates_query:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "order_lines.parquet" not in plan
+    assert_same_rows(df, sql, sf_mid)
