@@ -1 +1 @@
-"""functions"""
+"""Column expressions shared by the jobs: calendar keys, feed parsing, text normalisation."""

@@ -1 +1 @@
-"""operators"""
+"""Reusable DataFrame operators: dedup, size-checked lookups, rules, conformance, graphs."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming ingestion with exactly-once, restartable micro-batch writes."""
