@@ -327,13 +327,19 @@ def product_pair_cooccurrence(
 ) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` baskets.
 
-    Baskets (distinct order and product) are materialised once in the shared
-    checkpoint folder, since every later step reads them.  Only products that are
-    themselves in ``min_orders`` baskets can form such a pair, so baskets are pruned
-    to those products before the self-join.  Both join sides are the same plan, so
-    Spark shuffles the pruned baskets once and reuses that exchange; pair counts
-    are combined in each task right after the join (partial aggregation), and
-    adaptive execution splits an oversized basket's partition across tasks.
+    Exact, without listing the pairs of the largest baskets:
+
+    * Baskets (distinct order and product) are materialised once in the shared
+      checkpoint folder, since every later step reads them.
+    * Only products in at least ``min_orders`` baskets can form such a pair, so
+      baskets are pruned to those products.
+    * Let K be the size of the ``min_orders``-th largest pruned basket.  The baskets
+      larger than K are fewer than ``min_orders``, so no pair reaches the threshold
+      through them alone: every qualifying pair also occurs in a basket of at most K
+      products.  Pairs are therefore listed only inside those bounded baskets (a
+      self-join whose counts are combined per task before the shuffle), and the few
+      large baskets add their share through a per-product bitmask of the large
+      baskets holding it (the popcount of the two products' masks).
     """
     shared_root(spark)
     baskets = (
@@ -347,14 +353,45 @@ def product_pair_cooccurrence(
     items = baskets.join(
         lookup_side(frequent.select("product_id"), bound_by=product_baskets), "product_id", "left_semi"
     )
-    x, y = items.alias("x"), items.alias("y")
+    largest = (
+        items.groupBy("order_id").agg(_one().alias("size"))
+        .orderBy(F.desc("size"), "order_id")
+        .limit(min_orders)
+        .collect()
+    )
+    big = []
+    if len(largest) == min_orders:
+        cut = largest[-1]["size"]
+        big = [r["order_id"] for r in largest if r["size"] > cut]
+    is_big = F.col("order_id").isin(big) if big else F.lit(False)
+
+    small = items.filter(~is_big)
+    x, y = small.alias("x"), small.alias("y")
     pairs = (
         x.join(y, F.col("x.order_id") == F.col("y.order_id"))
         .filter(F.col("x.product_id") < F.col("y.product_id"))
         .groupBy(F.col("x.product_id").alias("product_a"), F.col("y.product_id").alias("product_b"))
         .agg(_one().alias("orders"))
-        .filter(F.col("orders") >= min_orders)
     )
+    if big:
+        positions = F.create_map(*[v for i, o in enumerate(big) for v in (F.lit(o), F.lit(i))])
+        bit = F.element_at(positions, F.col("order_id"))
+        masks = (
+            items.filter(is_big)
+            .groupBy("product_id")
+            .agg(F.bit_or(F.pow(F.lit(2), bit).cast("long")).alias("mask"))
+        )
+        ma = masks.select(F.col("product_id").alias("product_a"), F.col("mask").alias("mask_a"))
+        mb = masks.select(F.col("product_id").alias("product_b"), F.col("mask").alias("mask_b"))
+        shared = F.bit_count(
+            F.coalesce(F.col("mask_a"), F.lit(0)).bitwiseAND(F.coalesce(F.col("mask_b"), F.lit(0)))
+        )
+        pairs = (
+            pairs.join(lookup_side(ma, bound_by=product_baskets), "product_a", "left")
+            .join(lookup_side(mb, bound_by=product_baskets), "product_b", "left")
+            .select("product_a", "product_b", (F.col("orders") + shared).alias("orders"))
+        )
+    pairs = pairs.filter(F.col("orders") >= min_orders)
     n_baskets = baskets.select("order_id").distinct().count()
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
@@ -364,7 +401,7 @@ def product_pair_cooccurrence(
         .select(
             "product_a",
             "product_b",
-            "orders",
+            F.col("orders").cast("bigint").alias("orders"),
             (F.col("orders") / F.lit(float(n_baskets))).alias("support"),
             (F.col("orders") / F.col("baskets_a")).alias("confidence_ab"),
             (F.col("orders") / F.col("baskets_b")).alias("confidence_ba"),

@@ -115,3 +115,25 @@ def test_reports_over_silver_match_raw(spark, silver_day, sf_mid, query, sql):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "order_lines.parquet" not in plan
     assert_same_rows(df, sql, sf_mid)
+
+
+def test_pair_counts_include_the_largest_baskets(spark, scratch):
+    """Products 1 and 2 share 9 small baskets and one basket holding every product."""
+    import datetime as dt
+
+    rows = []
+    for order in range(1, 10):
+        rows += [(order, 1), (order, 2)]
+    for order in range(10, 40):
+        rows += [(order, 3), (order, 4), (order, 1 + order % 2)]
+    rows += [(99, p) for p in range(1, 200)]
+    lines = spark.createDataFrame(
+        [(o, p, 1, 1, 1, dt.date(2022, 1, 1)) for o, p in rows],
+        "order_id long, product_id long, client_id long, store_id long, quantity int, order_date date",
+    )
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    got = {(r.product_a, r.product_b): r.orders for r in sales.product_pair_cooccurrence(spark, scratch).collect()}
+    assert got[(1, 2)] == 10
+    assert got[(3, 4)] == 31
+    assert got[(1, 3)] == 16 and got[(2, 4)] == 16
+    assert all(v >= 10 for v in got.values())
