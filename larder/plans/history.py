@@ -24,9 +24,6 @@ from larder.schemas import ORDERS_FACT
 from larder.session import shared_root
 from larder.sources.paths import is_complete
 
-HISTORY_COLUMNS = ["valid_from", "valid_to", "is_current"]
-
-
 def snapshot_changes(day1: DataFrame, day2: DataFrame, key: str = "client_id") -> DataFrame:
     """Classify each key as 'inserted', 'deleted' or 'changed' between two snapshots.
 

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Largest lookup, in rows, that joins may broadcast to every task.
 BROADCAST_ROWS_KEY = "larder.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -286,3 +286,16 @@ def test_dedup_plans_one_exchange(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PartialMerge" in plan or "partial_" in plan or "HashAggregate" in plan
+
+
+def test_every_table_round_trips_through_bronze(spark, odd_dir, scratch):
+    from larder.schemas import DATABASE_TABLES, SOURCE_SCHEMAS
+    from larder.sources.tables import read_source
+
+    lake = f"{scratch}/lake"
+    for table in DATABASE_TABLES:
+        source = read_source(spark, odd_dir, table)
+        written = layers.export_table_to_bronze(source, lake, table, "2024-01-01")
+        back = layers.read_bronze(spark, lake, table, "2024-01-01", SOURCE_SCHEMAS[table])
+        assert written == source.count()
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, table
