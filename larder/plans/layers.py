@@ -27,6 +27,7 @@ from larder.plans.quality import order_rules
 from larder.schemas import DATABASE_TABLES, SOURCE_SCHEMAS
 from larder.session import run_folder
 from larder.sources import csv_snapshot, snapshots
+from larder.sources.paths import require_complete
 from larder.sources.tables import read_source
 
 DEFAULT_DAY = "2024-01-01"
@@ -96,23 +97,40 @@ def bronze_to_silver_job(
 ) -> int:
     """Promote one day's bronze table to silver; returns silver rows written.
 
-    Types come from ``schema`` (the table's known schema by default).  With
-    ``rules``, failing rows go to the quarantine layer with every failed rule and
-    only passing rows reach silver.  Exact repeated rows are removed last.
+    Types come from ``schema`` (the table's known schema by default; with none,
+    from inference over the values).  With a schema, malformed lines -- too few or
+    too many fields, or a value that does not convert -- fail the rule
+    ``well_formed`` instead of failing the job.  Rows failing a rule go to the
+    quarantine layer with every failed rule and only passing rows reach silver.
+    Exact repeated rows are removed last.
     """
     schema = schema if schema is not None else SOURCE_SCHEMAS.get(table)
-    raw = read_bronze(spark, lake, table, load_date, schema)
-    if rules:
-        tagged = with_reasons(raw, rules)
+    if schema is None:
+        raw = read_bronze(spark, lake, table, load_date, None)
+    else:
+        path = snapshots.day_path(bronze_root(lake), table, load_date)
+        require_complete(spark, path, f"bronze {table} for {load_date}")
+        raw = csv_snapshot.read_csv_checked(spark, path, schema)
+        rules = [Rule("well_formed", F.col(csv_snapshot.MALFORMED).isNull())] + list(rules or [])
+    if not rules:
+        return write_counted(
+            dedup_rows(raw),
+            lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
+        )
+    # Both outputs come from one parse of the bronze files.
+    tagged = with_reasons(raw, rules).persist()
+    try:
         snapshots.snapshot_write(
             dedup_rows(tagged.filter(F.col("reasons") != "")),
             quarantine_root(lake), table, load_date,
         )
-        raw = tagged.filter(F.col("reasons") == "").drop("reasons")
-    return write_counted(
-        dedup_rows(raw),
-        lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
-    )
+        accepted = tagged.filter(F.col("reasons") == "").drop("reasons", csv_snapshot.MALFORMED)
+        return write_counted(
+            dedup_rows(accepted),
+            lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
+        )
+    finally:
+        tagged.unpersist()
 
 
 def read_silver(spark: SparkSession, lake: str, table: str, load_date) -> DataFrame:

@@ -201,6 +201,21 @@ def publish_bucketed_star(
     )
 
 
+def warehouse_table_write(
+    spark: SparkSession, source_dir: str, database: str = "larder_tables", buckets: int | None = None
+) -> DataFrame:
+    """Write the declared product dimension as a bucketed zlib ORC table and read it back."""
+    from larder.plans.common import distinct_source
+
+    accepted, _ = wh.conformed(distinct_source(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    publish_declared(
+        spark, database, [(schemas.DIM_PRODUCTS_KEYED, accepted)], n,
+        location=run_folder(spark, "catalog"),
+    )
+    return spark.table(f"{database}.{schemas.DIM_PRODUCTS_KEYED.name}")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DIM_CLIENTS_SQL = "SELECT client_id, fullname AS client_name FROM (SELECT DISTINCT * FROM shoppers) s"
@@ -257,3 +272,5 @@ DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
         f"SELECT 'warehouse', '{n}', count(*) FROM ({q}) t" for n, q in _star_sql().items()
     ]
 )
+
+WAREHOUSE_TABLE_WRITE_SQL = wh.DIM_PRODUCTS_KEYED_SQL

@@ -75,6 +75,45 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+MALFORMED = "_malformed"
+_CORRUPT = "_corrupt_record"
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a snapshot with a declared schema, marking malformed rows instead of failing.
+
+    Returns the declared columns plus ``_malformed``: NULL for a good row, else why
+    it is malformed -- ``field_count`` for a line with too few or too many fields,
+    or ``bad_<column>`` for a value that does not convert to its declared type.
+    Fields are parsed as text in the header's order, so columns still match by
+    name, and converted with ``try_cast``.
+    """
+    header = read_csv_text(spark, path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    text = T.StructType(
+        [T.StructField(c, T.StringType()) for c in header] + [T.StructField(_CORRUPT, T.StringType())]
+    )
+    raw = (
+        spark.read.options(**READ_OPTIONS)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _CORRUPT)
+        .schema(text)
+        .csv(path)
+    )
+    typed, failures = [], []
+    for f in schema.fields:
+        src = F.col(f"`{f.name}`")
+        value = src if isinstance(f.dataType, T.StringType) else src.try_cast(f.dataType)
+        typed.append(value.alias(f.name))
+        failures.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"bad_{f.name}")))
+    reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("field_count")).otherwise(
+        F.nullif(F.concat_ws(",", *failures), F.lit(""))
+    )
+    return raw.select(*typed, reason.alias(MALFORMED))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a snapshot taking names from the header and types from the values.
 

@@ -299,3 +299,25 @@ def test_every_table_round_trips_through_bronze(spark, odd_dir, scratch):
         back = layers.read_bronze(spark, lake, table, "2024-01-01", SOURCE_SCHEMAS[table])
         assert written == source.count()
         assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, table
+
+
+def test_malformed_bronze_lines_are_quarantined(spark, scratch):
+    lake = f"{scratch}/lake"
+    day = snapshots.day_path(f"{lake}/bronze", "stores", "2024-01-01")
+    import os
+
+    os.makedirs(day)
+    # A short line, a long line and text in an integer column, between good lines.
+    with open(f"{day}/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("store_id,location_area_id,store_type_id\n1,10,2\n2,11\n3,12,2,9\n4,x,1\n5,,3\n")
+    open(f"{day}/_SUCCESS", "w").close()
+    written = layers.bronze_to_silver_job(spark, lake, "stores", "2024-01-01")
+    assert written == 2
+    assert rows(layers.read_silver(spark, lake, "stores", "2024-01-01")) == [(1, 10, 2), (5, None, 3)]
+    bad = snapshots.snapshot_read(spark, f"{lake}/quarantine", "stores", "2024-01-01")
+    reasons = {r.store_id: (r._malformed, r.reasons) for r in bad.collect()}
+    assert reasons == {
+        2: ("field_count", "well_formed"),
+        3: ("field_count", "well_formed"),
+        4: ("bad_location_area_id", "well_formed"),
+    }
