@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.functions.dates import day_key
 from larder.plans import common
 from larder.schemas import SOURCE_SCHEMAS
-from larder.streaming.incremental import BATCH_COLUMN, append_new, read_appended, write_batch
+from larder.streaming.incremental import append_new, read_appended, write_batch
 
 ORDER_SCHEMA = SOURCE_SCHEMAS["order_lines"]
 FACT_SCHEMA = T.StructType(
@@ -115,14 +115,3 @@ def read_daily_store_quantity(spark: SparkSession, deltas: str) -> DataFrame:
             F.sum("quantity").cast("bigint").alias("quantity"),
         )
     )
-
-
-__all__ = [
-    "BATCH_COLUMN",
-    "read_daily_store_quantity",
-    "read_orders_silver",
-    "read_out_of_stock_fact",
-    "start_daily_store_quantity",
-    "start_orders_to_silver",
-    "start_out_of_stock_fact",
-]
