@@ -165,6 +165,11 @@ def ingest_tables(
     tables: Sequence[str] | None = None,
     load_date: str = DEFAULT_DAY,
 ) -> DataFrame:
+    """Take the listed tables (default: all eight) through bronze and silver for one day.
+
+    Returns per table the rows landed in bronze (repeats kept) and the distinct rows
+    written to silver.
+    """
     counts = ingest_tables_job(
         spark, source_dir, run_folder(spark, "lake"), load_date, tables or DATABASE_TABLES
     )
@@ -233,6 +238,10 @@ def quarantine_orders_job(
 
 
 def quarantine_orders(spark: SparkSession, source_dir: str, load_date: str = DEFAULT_DAY) -> DataFrame:
+    """Promote valid, known-product order lines to silver; return them read back.
+
+    Every failing distinct line goes to the quarantine layer with all failed rules.
+    """
     lake = run_folder(spark, "lake")
     quarantine_orders_job(
         spark,

@@ -39,6 +39,7 @@ REFERENCES = (
 
 
 def order_rules() -> list[Rule]:
+    """The order-line rules, in reporting order."""
     return [Rule(name, make()) for name, make in ORDER_RULES]
 
 
@@ -167,6 +168,7 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL, empty and padded text counts for every column of the nine source tables."""
     out = None
     for table in DATABASE_TABLES + [FEED_TABLE]:
         part = column_profile(read_source(spark, source_dir, table), table)

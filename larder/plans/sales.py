@@ -109,6 +109,7 @@ def top_products_by_department(spark: SparkSession, source_dir: str, top: int =
 # ---------------------------------------------------------------- store reports
 
 def daily_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, units and distinct buyers per store and day (NULL store is a group)."""
     return (
         common.sales_lines(spark, source_dir)
         .groupBy("store_id", "order_date")
@@ -132,6 +133,11 @@ def _lines_with_store_names(spark: SparkSession, source_dir: str, *keys: F.Colum
 
 
 def weekly_sales_by_area_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and orders per area, store type and ISO week (year of the ISO week).
+
+    Lines are first reduced to one row per store, week and order, so the store
+    lookup joins far fewer rows than there are lines.
+    """
     named = _lines_with_store_names(
         spark,
         source_dir,
@@ -144,6 +150,7 @@ def weekly_sales_by_area_store_type(spark: SparkSession, source_dir: str) -> Dat
 
 
 def store_type_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store type's units, orders and share of the month's units."""
     named = _lines_with_store_names(spark, source_dir, month_start("order_date").alias("month"))
     monthly = named.groupBy("month", "store_type").agg(
         _qty(), F.countDistinct("order_id").alias("orders")
@@ -184,6 +191,7 @@ def store_rank_in_area(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- client reports
 
 def client_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buying client: orders, lines, units, distinct products, first and last day."""
     return (
         common.sales_lines(spark, source_dir, buyers_only=True)
         .groupBy("client_id")
@@ -225,6 +233,7 @@ def client_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_vs_returning_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, buying clients on their first shopping day and those who bought before."""
     days = _client_days(spark, source_dir)
     first = F.min("order_date").over(Window.partitionBy("client_id"))
     tagged = days.withColumn("is_new", F.col("order_date") == first)
@@ -290,6 +299,10 @@ def cross_area_shopping(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- product reports
 
 def running_quantity_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units per product and the running total since its first sale.
+
+    The window runs over one row per product and sales day, never over raw lines.
+    """
     daily = common.sales_lines(spark, source_dir).groupBy("product_id", "order_date").agg(_qty())
     w = (
         Window.partitionBy("product_id")
@@ -314,6 +327,7 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders hold each number of distinct products."""
     sizes = (
         common.sales_lines(spark, source_dir)
         .groupBy("order_id")

@@ -71,16 +71,19 @@ def orders_fact(lines: DataFrame) -> DataFrame:
 
 
 def dim_stores(stores: DataFrame, store_types: DataFrame, location_areas: DataFrame) -> DataFrame:
+    """Store dimension: each store with its type and area names (NULL when unknown)."""
     return left_lookup_chain(
         stores, [(store_types, "store_type_id"), (location_areas, "location_area_id")]
     ).select("store_id", "store_type", "area")
 
 
 def dim_store_types(store_types: DataFrame) -> DataFrame:
+    """Store type dimension."""
     return store_types.select("store_type_id", "store_type")
 
 
 def dim_location_areas(location_areas: DataFrame) -> DataFrame:
+    """Location area dimension."""
     return location_areas.select("location_area_id", "area")
 
 
@@ -90,6 +93,7 @@ def out_of_stock_fact(pairs: DataFrame) -> DataFrame:
 
 
 def fact_days(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The days of both facts, as one column ``day``."""
     return lines.select(F.col("order_date").alias("day")).unionByName(
         pairs.select(F.col("stock_date").alias("day"))
     )
@@ -102,31 +106,38 @@ def _silver(spark: SparkSession, source_dir, table: str) -> DataFrame:
 
 
 def dim_clients_keyed_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared client dimension: silver shoppers that fit the declared types and lengths."""
     return conformed(_silver(spark, source_dir, "shoppers"), schemas.DIM_CLIENTS_KEYED)[0]
 
 
 def dim_products_keyed_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared product dimension keeping aisle and department keys, length-checked."""
     return conformed(_silver(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)[0]
 
 
 def dim_aisles_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared aisle dimension; an aisle id with two names gives two rows."""
     return conformed(_silver(spark, source_dir, "aisles"), schemas.DIM_AISLES)[0]
 
 
 def dim_departments_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared department dimension, names as stored."""
     return conformed(_silver(spark, source_dir, "departments"), schemas.DIM_DEPARTMENTS)[0]
 
 
 def dim_dates_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar spanning every order day and every out-of-stock day."""
     lines = read_source(spark, source_dir, "order_lines")
     return dim_dates(fact_days(lines, common.feed_pairs(spark, source_dir)))
 
 
 def orders_fact_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact over the distinct order lines."""
     return orders_fact(common.order_lines(spark, source_dir))
 
 
 def dim_stores_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with their type and area names."""
     return dim_stores(
         _silver(spark, source_dir, "stores"),
         _silver(spark, source_dir, "store_types"),
@@ -135,14 +146,17 @@ def dim_stores_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_store_types_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every store type, used or not."""
     return dim_store_types(_silver(spark, source_dir, "store_types"))
 
 
 def dim_location_areas_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every location area, the target of client and store area keys."""
     return dim_location_areas(_silver(spark, source_dir, "location_areas"))
 
 
 def out_of_stock_fact_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-stock fact from the accepted feed calls."""
     return out_of_stock_fact(common.feed_pairs(spark, source_dir))
 
 
