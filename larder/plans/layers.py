@@ -156,7 +156,7 @@ def ingest_tables_job(
             return t, bronze, bronze_to_silver_job(spark, lake, t, load_date)
         return run
 
-    return run_concurrently([ingest(t) for t in tables])
+    return run_concurrently([ingest(t) for t in tables], max_workers=8)
 
 
 def ingest_tables(

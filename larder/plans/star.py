@@ -123,11 +123,24 @@ def load_star_job(spark: SparkSession, lake: str, load_date, warehouse) -> DataF
 
 
 def ingest_day(spark: SparkSession, source_dir: str, lake: str, load_date, tables=DATABASE_TABLES):
-    """Bronze and silver for the listed tables and the feed; layer row counts."""
+    """Bronze and silver for the listed tables and the feed; layer row counts.
+
+    The database tables and the feed are independent, so they are ingested side by
+    side.
+    """
+    tables_done, feed_done = run_concurrently(
+        [
+            lambda: ingest_tables_job(spark, source_dir, lake, load_date, tables),
+            lambda: feed_extract_job(
+                spark, read_source(spark, source_dir, FEED_TABLE), lake, load_date
+            ),
+        ],
+        max_workers=2,
+    )
     rows = []
-    for table, bronze, silver in ingest_tables_job(spark, source_dir, lake, load_date, tables):
+    for table, bronze, silver in tables_done:
         rows += [("bronze", table, bronze), ("silver", table, silver)]
-    calls, pairs = feed_extract_job(spark, read_source(spark, source_dir, FEED_TABLE), lake, load_date)
+    calls, pairs = feed_done
     rows += [("bronze", FEED_TABLE, calls), ("silver", FEED_TABLE, pairs)]
     return rows
 
