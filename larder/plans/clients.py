@@ -44,7 +44,7 @@ def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def client_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency (days before the last sales day), frequency (orders) and units per client."""
     sales = common.sales_lines(spark, source_dir, buyers_only=True)
-    last_day = sales.agg(F.max("order_date")).first()[0]
+    last_day = common.sales_day_bounds(spark, source_dir, buyers_only=True)[1]
     per_client = sales.groupBy("client_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.countDistinct("order_id").alias("orders"),

@@ -48,6 +48,16 @@ def sales_lines_of(lines: DataFrame, buyers_only: bool = False, distinct: bool =
     return filtered if distinct else dedup_rows(filtered)
 
 
+def sales_day_bounds(spark: SparkSession, source_dir, buyers_only: bool = False):
+    """(first, last) day with sales lines; repeats cannot change them, so no dedup runs."""
+    cond = (F.col("quantity") > 0) & F.col("order_date").isNotNull()
+    if buyers_only:
+        cond = cond & F.col("client_id").isNotNull()
+    lines = read_source(spark, source_dir, "order_lines").filter(cond)
+    first, last = lines.agg(F.min("order_date"), F.max("order_date")).first()
+    return first, last
+
+
 def sales_lines(spark: SparkSession, source_dir, buyers_only: bool = False) -> DataFrame:
     """Distinct order lines with quantity above 0 and a known day (and client)."""
     return sales_lines_of(

@@ -201,7 +201,7 @@ def lost_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     count as zero.  Out-of-stock days are removed from the sales before averaging.
     """
     sales = common.sales_lines(spark, source_dir)
-    lo, hi = sales.agg(F.min("order_date"), F.max("order_date")).first()
+    lo, hi = common.sales_day_bounds(spark, source_dir)
     pairs = common.feed_pairs(spark, source_dir)
     if lo is None:
         pairs = pairs.filter(F.lit(False))
