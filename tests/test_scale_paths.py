@@ -137,3 +137,24 @@ def test_pair_counts_include_the_largest_baskets(spark, scratch):
     assert got[(3, 4)] == 31
     assert got[(1, 3)] == 16 and got[(2, 4)] == 16
     assert all(v >= 10 for v in got.values())
+
+
+@pytest.fixture()
+def far_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+TIME_SENSITIVE = [
+    (feed.feed_fetch_health, feed.FEED_FETCH_HEALTH_SQL),
+    (feed.feed_extract, feed.FEED_EXTRACT_SQL),
+    (wh.dim_dates_query, wh.DIM_DATES_SQL),
+    (wh.out_of_stock_fact_query, wh.OUT_OF_STOCK_FACT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", TIME_SENSITIVE, ids=[q.__name__ for q, _ in TIME_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(far_time_zone, sf_mid, query, sql):
+    assert_same_rows(query(far_time_zone, sf_mid), sql, sf_mid)
