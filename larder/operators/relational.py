@@ -55,14 +55,19 @@ def lookup_side(
 
 
 def left_lookup(
-    df: DataFrame, lookup: DataFrame, key: str | list[str], max_rows: int | None = None
+    df: DataFrame,
+    lookup: DataFrame,
+    key: str | list[str],
+    max_rows: int | None = None,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer equi-join on shared key columns, which appear once and first.
 
     A missing or NULL key gives NULL lookup columns; NULL never matches NULL; a key
-    repeated in the lookup multiplies the row.
+    repeated in the lookup multiplies the row.  ``bound_by`` is as for
+    ``lookup_side``.
     """
-    return df.join(lookup_side(lookup, max_rows), on=key, how="left")
+    return df.join(lookup_side(lookup, max_rows, bound_by), on=key, how="left")
 
 
 def left_lookup_chain(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_start
 from larder.operators.relational import left_lookup
 from larder.plans import common
+from larder.sources.tables import read_source
 
 
 def approx_distinct_clients_by_store_month(
@@ -38,10 +39,12 @@ def approx_quantity_percentiles(
     spark: SparkSession, source_dir: str, accuracy: int = 10_000
 ) -> DataFrame:
     """Median, 90th and 99th percentile of units per sales line, per department."""
+    products = read_source(spark, source_dir, "products")
     lines = left_lookup(
         common.sales_lines(spark, source_dir).select("product_id", "quantity"),
-        common.product_departments(spark, source_dir),
+        common.product_departments_of(products),
         "product_id",
+        bound_by=products,
     )
     q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
     return (

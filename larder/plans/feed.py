@@ -140,8 +140,9 @@ def out_of_stock_rate_by_department(
     last_month: str = "2022-12-01",
 ) -> DataFrame:
     """Share of product-days out of stock per department and month of the reporting range."""
+    products = read_source(spark, source_dir, "products")
     named = (
-        common.product_departments(spark, source_dir)
+        common.product_departments_of(products)
         .filter(F.col("department_id").isNotNull())
         .join(lookup_side(common.department_names(spark, source_dir)), "department_id")
         .select("product_id", "department")
@@ -162,7 +163,7 @@ def out_of_stock_rate_by_department(
     )
     oos = (
         common.feed_pairs(spark, source_dir)
-        .join(lookup_side(named), "product_id")
+        .join(lookup_side(named, bound_by=products), "product_id")
         .groupBy("department", month_start("stock_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("oos_product_days"))
     )

@@ -41,6 +41,12 @@ def product_department_names(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _with_department(df: DataFrame, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add each product's department name; the lookup is bounded by the catalogue's rows."""
+    depts = product_department_names(spark, source_dir).select("product_id", "department")
+    return left_lookup(df, depts, "product_id", bound_by=read_source(spark, source_dir, "products"))
+
+
 def store_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """store_id with its area and store type names (NULL where unknown)."""
     stores = common.distinct_stores(spark, source_dir)
@@ -61,9 +67,8 @@ def quantity_by_department_year(spark: SparkSession, source_dir: str) -> DataFra
         .groupBy("product_id", F.year("order_date").cast("int").alias("action_year"))
         .agg(F.sum("quantity").alias("quantity"), _one().alias("lines"))
     )
-    depts = product_department_names(spark, source_dir).select("product_id", "department")
     return (
-        left_lookup(per_product, depts, "product_id")
+        _with_department(per_product, spark, source_dir)
         .groupBy("department", "action_year")
         .agg(_qty(), F.sum("lines").cast("bigint").alias("lines"))
     )
@@ -76,9 +81,8 @@ def department_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame
         .groupBy("product_id", month_start("order_date").alias("month"))
         .agg(F.sum("quantity").alias("quantity"))
     )
-    depts = product_department_names(spark, source_dir).select("product_id", "department")
     monthly = (
-        left_lookup(per_product, depts, "product_id")
+        _with_department(per_product, spark, source_dir)
         .groupBy("month", "department")
         .agg(_qty())
     )
