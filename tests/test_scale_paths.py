@@ -158,3 +158,16 @@ TIME_SENSITIVE = [
 @pytest.mark.parametrize("query,sql", TIME_SENSITIVE, ids=[q.__name__ for q, _ in TIME_SENSITIVE])
 def test_results_do_not_depend_on_the_session_time_zone(far_time_zone, sf_mid, query, sql):
     assert_same_rows(query(far_time_zone, sf_mid), sql, sf_mid)
+
+
+def test_bucketed_fact_and_product_dimension_join_without_a_shuffle(no_broadcast, sf_small):
+    from larder.plans import star
+
+    star.publish_bucketed_star(no_broadcast, sf_small, database="larder_bucket_check", buckets=4)
+    fact = no_broadcast.table("larder_bucket_check.orders_fact")
+    dim = no_broadcast.table("larder_bucket_check.dim_products_keyed")
+    joined = fact.join(dim, "product_id")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
