@@ -2,9 +2,10 @@
 
 A successful response body is a JSON array of ``{"product_id": <int>, "date":
 "YYYY-MM-DD"}`` objects.  A call is usable only when its HTTP status is 200 and the
-body is one complete array: ``json_array_length`` is NULL for anything that is not
-a well-formed array (error objects, text cut off mid-way), and ``from_json`` is NULL
-when trailing text follows the array, so both must succeed.
+body is one complete array.  The body is parsed as the value of a field of a JSON
+object (``{"items": <body>}``): an error object, text cut off mid-way, or anything
+following the array then breaks the object, and the parse yields NULL.  Spacing
+and line breaks around and inside the array do not matter.
 """
 
 from __future__ import annotations
@@ -12,19 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ITEMS_SCHEMA = "array<struct<product_id:bigint,date:string>>"
+ITEMS_SCHEMA = "struct<items:array<struct<product_id:bigint,date:string>>>"
 
 REASON_STATUS = "http_status"
 REASON_BODY = "malformed_body"
 
 
 def parsed_items(body: Column | str) -> Column:
-    return F.from_json(body, ITEMS_SCHEMA)
+    """The body's array of items, or NULL when the body is not one complete array."""
+    b = F.col(body) if isinstance(body, str) else body
+    wrapped = F.concat(F.lit('{"items":'), b, F.lit("}"))
+    return F.from_json(wrapped, ITEMS_SCHEMA).getField("items")
 
 
 def is_complete_array(body: Column | str) -> Column:
-    b = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(b).isNotNull() & parsed_items(b).isNotNull()
+    return parsed_items(body).isNotNull()
 
 
 def rejection_reason(status: Column | str, body: Column | str) -> Column:
