@@ -123,10 +123,12 @@ def replace_fact_days(fact: DataFrame, path: str) -> None:
     """Write order-fact rows partitioned by day, replacing exactly the days they hold.
 
     Dynamic partition overwrite rewrites only the ``time_id`` folders present in
-    ``fact``; all other days, and rows without a day, stay as stored.
+    ``fact``; all other days, and rows without a day, stay as stored.  Rows are
+    hash-partitioned by day first, so each day folder gets one file.
     """
     (
         fact.select(*ORDERS_FACT.columns)
+        .repartition("time_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("time_id")
