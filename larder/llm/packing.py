@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.staging import saved
-from larder.llm.tokens import Encoder
+from larder.llm.tokens import encoder
 from larder.llm.words import slices
 
 GROUP = 200_000
@@ -32,9 +32,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0)
     """doc_id, piece, start, length, ids_crc32 of every piece; null texts hold only the end id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in slices(batches, "text"):
-            ids, bounds = encoder.encode(batch.column("text"), end_id)
+            ids, bounds = encoder(vocabulary).encode(batch.column("text"), end_id)
             raw = memoryview(ids.astype("<u4").tobytes())
             size = np.diff(bounds)
             pieces = -(-size // capacity)

@@ -6,6 +6,7 @@ encoded once and the ids of the texts are put together from those of their words
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -13,7 +14,8 @@ import pyarrow as pa
 
 from larder.llm.words import scan
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
+JOINED_WORDS = 500
 
 
 def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
@@ -21,13 +23,22 @@ def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The process's encoder, shared by the tasks that a Python worker runs one after another."""
+    return Encoder(path)
+
+
 class Encoder:
     """Encodes batches of texts; keeps the ids of words seen before, up to a bound."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark_id, special = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.mark = special.content
         self._forget()
 
     def _forget(self) -> None:
@@ -36,37 +47,48 @@ class Encoder:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, keys: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode new words, many in one string, parted by a special token."""
+        joined = [
+            "".join(w + self.mark for w in words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)
+        ]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        marks = ids == self.mark_id
+        ends = np.flatnonzero(marks) - np.arange(len(words))
         size = len(self.index)
         self.index.update(zip(keys, range(size, size + len(keys))))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        ends = np.cumsum([len(x) for x in found]) + self.ends[-1]
-        self.ends = np.concatenate([self.ends, ends.astype(np.int64)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids[~marks]])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, ``end_id`` after each text, and where each text's ids begin (n + 1)."""
         words = scan(texts)
-        keys, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        coded = pa.array(words.hash).dictionary_encode()
+        code, keys = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         if len(self.index) > CACHED_WORDS:
             self._forget()
-        listed = keys.tolist()
-        new = [i for i, k in enumerate(listed) if k not in self.index]
+        new = [i for i, k in enumerate(keys) if k not in self.index]
         if new:
             raw = words.data.tobytes()
-            spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
-            self._learn([listed[i] for i in new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-        place = np.array([self.index[k] for k in listed], np.int64)[which]
-        size = self.ends[place + 1] - self.ends[place]
-        before = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(self.ends[place] - before[:-1], size) + np.arange(before[-1])]
-        bounds = before[words.first]
-        out = np.full(len(ids) + len(texts), end_id, np.uint32)
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        out[np.arange(len(ids)) + text] = ids
-        return self._with_markers(texts, words, end_id, out, bounds + np.arange(len(texts) + 1))
+            at = np.flatnonzero(np.diff(np.maximum.accumulate(code), prepend=-1))[new]  # first occurrences
+            spans = zip(words.start[at].tolist(), words.end[at].tolist())
+            # A "<|" could spell the special token; its texts are encoded whole below.
+            self._learn([keys[i] for i in new], [raw[a:b].decode().replace("<|", "") for a, b in spans])
+        entry = np.array([self.index[k] for k in keys], np.int32)
+        # One more entry, the end id, goes after the words of each text.
+        which = np.full(len(code) + len(texts), len(self.index), np.int32)
+        n_words = np.diff(words.first)
+        which[np.arange(len(code)) + np.repeat(np.arange(len(texts)), n_words)] = entry[code]
+        known = pa.ListArray.from_arrays(
+            pa.array(np.append(self.ends, self.ends[-1] + 1).astype(np.int32)),
+            pa.array(np.append(self.ids, np.uint32(end_id))),
+        )
+        chosen = known.take(pa.array(which))
+        bounds = chosen.offsets.to_numpy()[words.first + np.arange(len(texts) + 1)].astype(np.int64)
+        return self._with_markers(texts, words, end_id, chosen.flatten().to_numpy(), bounds)
 
     def _with_markers(self, texts, words, end_id, ids, bounds):
-        """Encode anew, as a whole, the texts that may hold a special token's name in capitals."""
+        """Encode anew, as a whole, the texts that may hold the name of a special token."""
         if b"<|" not in words.data.tobytes():
             return ids, bounds
         parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
