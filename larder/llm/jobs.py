@@ -7,9 +7,11 @@ Every function takes a session and the folder that holds ``documents``, ``pages`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.llm import leaks, near, packing, quality, secrets
+from larder.llm import idfiles, leaks, near, packing, quality, secrets, warc
 from larder.llm.tokens import vocabulary_file
+from larder.session import run_folder
 from larder.sources.tables import read_source
 
 CAPACITY = 2048
@@ -41,3 +43,19 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sequence and offset of each piece of each document, in sequences of 2,048 tokens."""
     pieces = packing.cut_pieces(read_source(spark, source_dir, "documents"), vocabulary_file(), CAPACITY)
     return packing.pack(pieces, CAPACITY)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to archives, index them, look every capture up, and read its record."""
+    pages = read_source(spark, source_dir, "pages")
+    folder = run_folder(spark, "archives")
+    index = warc.build_index(warc.write_archives(pages, folder), folder)
+    wanted = pages.select(warc.capture_key(F.col("url"), F.col("page_id").cast("long")).alias("key"))
+    return warc.read_records(warc.find_captures(index, wanted), with_payload=False)
+
+
+def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the ids of all documents to compressed files and read them back."""
+    docs = read_source(spark, source_dir, "documents")
+    files = idfiles.write_ids(docs, vocabulary_file(), 1, run_folder(spark, "token-ids"))
+    return idfiles.read_ids(spark, files)
