@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import idfiles, leaks, near, packing, quality, secrets, warc
+from larder.llm import classes, idfiles, leaks, near, packing, quality, secrets, warc
 from larder.llm.tokens import vocabulary_file
 from larder.session import run_folder
 from larder.sources.tables import read_source
@@ -59,3 +59,8 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents")
     files = idfiles.write_ids(docs, vocabulary_file(), 1, run_folder(spark, "token-ids"))
     return idfiles.read_ids(spark, files)
+
+
+def class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under a class-based word model learned from four fifths of them."""
+    return classes.score_texts(read_source(spark, source_dir, "documents"))
