@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import classes, idfiles, leaks, near, packing, quality, secrets, warc
+from larder.llm import classes, idfiles, leaks, near, packing, passages, quality, secrets, warc
 from larder.llm.tokens import vocabulary_file
 from larder.session import run_folder
 from larder.sources.tables import read_source
@@ -64,3 +64,8 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's probability under a class-based word model learned from four fifths of them."""
     return classes.score_texts(read_source(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stretch of 50 or more words of a document that also stands in another one."""
+    return passages.repeated_passages(read_source(spark, source_dir, "documents"))
