@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from larder.llm.staging import saved
 from larder.llm.words import Words, mix, scan, slices
 
-FREQUENT = 8192
-ENDINGS = 2048
+FREQUENT = 4096
+ENDINGS = 1024
 END = FREQUENT + ENDINGS  # the symbol of the text's end
 SYMBOLS = END + 1
 CLASSES = 64  # the end has one more of its own
@@ -102,8 +102,8 @@ def _neighbour_classes(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarra
 
     counted = pairs.mapInArrow(count, "side long, cell long, n long").groupBy("side", "cell").agg(F.sum("n").alias("n"))
     out = np.zeros((2, SYMBOLS * (CLASSES + 1)))
-    rows = counted.toPandas()  # at most 2 * SYMBOLS * (CLASSES + 1), whatever the corpus
-    out[rows.side, rows.cell] = rows.n
+    rows = counted.toArrow()  # at most 2 * SYMBOLS * (CLASSES + 1), whatever the corpus
+    out[rows["side"].to_numpy(), rows["cell"].to_numpy()] = rows["n"].to_numpy()
     after, before = out.reshape(2, SYMBOLS, CLASSES + 1)
     return after, before
 

@@ -42,28 +42,30 @@ class _Lanes:
     """The model and coder state of all blocks of a group."""
 
     def __init__(self, n: int):
-        self.lane = np.arange(n, dtype=np.int64) * SLOTS
+        self.lane = np.arange(n, dtype=np.int32) * SLOTS
         self.after1 = np.full(n * SLOTS, -1, np.int32)
         self.after2 = np.full(n * SLOTS, -1, np.int32)
-        self.last = np.zeros(n, np.int64)
-        self.before = np.zeros(n, np.int64)
-        self.right1 = np.full(n, 8_000, np.int64)  # of 65,536
-        self.right2 = np.full(n, 16_000, np.int64)
+        self.last = np.zeros(n, np.int32)
+        self.before = np.zeros(n, np.int32)
+        self.right1 = np.full(n, 8_000, np.int32)  # of 65,536
+        self.right2 = np.full(n, 16_000, np.int32)
         self.low = np.zeros(n, _U)
         self.range = np.full(n, 2**64 - 1, _U)
 
     def predict(self):
         """Predicted ids of order 2 and 1, and the parts of the interval that each gets."""
-        self.at1 = self.lane + (self.last * 40503 & SLOTS - 1)
-        self.at2 = self.lane + ((self.last * 40503 + self.before * 30011 >> 3) & SLOTS - 1)
+        spread = self.last * 40503  # products may wrap around
+        self.at1 = self.lane + (spread & SLOTS - 1)
+        self.at2 = self.lane + ((spread + self.before * 30011 >> 3) & SLOTS - 1)
         id1, id2 = self.after1[self.at1], self.after2[self.at2]
-        part2 = np.where(id2 >= 0, self.right2 * 120, 0)
-        part1 = np.where((id1 >= 0) & (id1 != id2), self.right1 * 120, 0)
+        part2 = self.right2 * 120 * (id2 >= 0)
+        part1 = self.right1 * 120 * ((id1 >= 0) & (id1 != id2))
         return id2, id1, part2, part1
 
     def learn(self, ids, id2, id1, part2, part1) -> None:
-        self.right2 += np.where(part2 > 0, ((id2 == ids) * 65_000 - self.right2) >> RATE, 0)
-        self.right1 += np.where((part1 > 0) & (id2 != ids), ((id1 == ids) * 65_000 - self.right1) >> RATE, 0)
+        hit2 = id2 == ids
+        self.right2 += ((hit2 * np.int32(65_000) - self.right2) >> RATE) * (part2 > 0)
+        self.right1 += (((id1 == ids) * np.int32(65_000) - self.right1) >> RATE) * ((part1 > 0) & ~hit2)
         self.after1[self.at1] = ids
         self.after2[self.at2] = ids
         self.before, self.last = self.last, ids
@@ -85,34 +87,36 @@ class _Lanes:
 def encode_group(ids: np.ndarray) -> bytes:
     """One group: at most ``GROUP_BLOCKS`` blocks of ids below 2**31."""
     n = -(-len(ids) // BLOCK)
-    known, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    counts = counts[known]
     if len(known) > SCALE // 2:
         raise ValueError("a group may hold at most 32,768 different ids; write smaller groups")
     share = _frequencies(counts)
     ends = np.concatenate(([0], np.cumsum(share)))
-    grid = np.zeros((n, BLOCK), np.int64)
-    grid.reshape(-1)[: len(ids)] = coded
+    code_of = np.zeros(int(known[-1]) + 1, np.int32)
+    code_of[known] = np.arange(len(known))
+    grid = np.zeros((n, BLOCK), np.int32)
+    grid.reshape(-1)[: len(ids)] = code_of[ids]
     steps = grid.T.copy()
     lanes = _Lanes(n)
-    at, words = [], []
+    words, written = np.zeros((n, BLOCK + 2), np.uint32), np.zeros(n, np.int64)
     for now in steps[: min(BLOCK, len(ids))]:
         id2, id1, part2, part1 = guess = lanes.predict()
         rest = WHOLE - part2 - part1
-        low = rest * ends[now] >> 16
+        low = rest * ends[now] >> 16  # ends are 64 bits wide
         begin = part2 + part1 + low
         size = (rest * ends[now + 1] >> 16) - low
         hit2, hit1 = (id2 == now) & (part2 > 0), (id1 == now) & (part1 > 0)
         begin = np.where(hit2, 0, np.where(hit1, part2, begin))
         size = np.where(hit2, part2, np.where(hit1, part1, size))
         short, word = lanes.narrow(begin, size)
-        at.append(short)
-        words.append(word.astype(np.uint32))
+        words[short, written[short]] = word  # a step writes at most one word a block
+        written[short] += 1
         lanes.learn(now, *guess)
-    at += [np.arange(n)] * 2
-    words += [(lanes.low >> _32).astype(np.uint32), lanes.low.astype(np.uint32)]
-    lane = np.concatenate(at)
-    order = np.argsort(lane, kind="stable")
-    size = np.bincount(lane, minlength=n)
+    every = np.arange(n)
+    words[every, written], words[every, written + 1] = lanes.low >> _32, lanes.low & _LOW
+    size = written + 2
     raw = ids.astype("<u4").tobytes()
     sums = [zlib.crc32(raw[i * 4 * BLOCK : (i + 1) * 4 * BLOCK]) for i in range(n)]
     return b"".join(
@@ -122,7 +126,7 @@ def encode_group(ids: np.ndarray) -> bytes:
             share.astype("<u4").tobytes(),
             size.astype("<u4").tobytes(),
             np.array(sums, "<u4").tobytes(),
-            np.concatenate(words)[order].astype("<u4").tobytes(),
+            words[np.arange(BLOCK + 2) < size[:, None]].astype("<u4").tobytes(),
         ]
     )
 
@@ -139,11 +143,11 @@ def decode_group(data: bytes, block: int | None = None) -> np.ndarray:
     read, n = first[chosen].copy(), len(chosen)
     words = np.append(words, np.zeros(2, np.uint32)).astype(_U)
     ends = np.concatenate(([0], np.cumsum(share.astype(np.int64))))
-    slot_id = np.repeat(np.arange(n_known), share)
+    slot_id = np.repeat(np.arange(n_known, dtype=np.int32), share)
     lanes = _Lanes(n)
     code = words[read] << _32 | words[read + 1]
     read += 2
-    steps = np.zeros((min(BLOCK, total), n), np.int64)
+    steps = np.zeros((min(BLOCK, total), n), np.int32)
     for out in steps:
         id2, id1, part2, part1 = guess = lanes.predict()
         slot = np.minimum((code - lanes.low) // (lanes.range >> _U(24)), _U(WHOLE - 1)).astype(np.int64)
@@ -153,7 +157,7 @@ def decode_group(data: bytes, block: int | None = None) -> np.ndarray:
         low = rest * ends[now] >> 16
         begin, size = both + low, (rest * ends[now + 1] >> 16) - low
         hit2, hit1 = slot < part2, (slot >= part2) & (slot < both)
-        now = np.where(hit2, id2, np.where(hit1, id1, now)).astype(np.int64)
+        now = np.where(hit2, id2, np.where(hit1, id1, now))
         begin = np.where(hit2, 0, np.where(hit1, part2, begin))
         size = np.where(hit2, part2, np.where(hit1, part1, size))
         short, _ = lanes.narrow(begin, size)
