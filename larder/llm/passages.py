@@ -8,7 +8,9 @@ passage keep the same ones, and any passage of ``MIN_WORDS`` words holds at leas
 The kept suffixes, written as hashes of ``CHUNK`` words at a time, are sorted over the
 cluster.  Copies are then neighbours; each suffix is compared with the nearest ones of
 another document, and every agreement is extended word by word to the left and right in the
-texts themselves.  A passage in very many documents costs each of them two comparisons.
+texts themselves.  A passage in very many documents costs each of them two comparisons; its
+ends are those shared with these neighbours, so a third copy that agrees for a few words
+more to the left may not lengthen it.
 """
 
 from __future__ import annotations
