@@ -2,10 +2,10 @@
 
 A successful response body is a JSON array of ``{"product_id": <int>, "date":
 "YYYY-MM-DD"}`` objects.  A call is usable only when its HTTP status is 200 and the
-body is one complete array.  The body is parsed as the value of a field of a JSON
-object (``{"items": <body>}``): an error object, text cut off mid-way, or anything
-following the array then breaks the object, and the parse yields NULL.  Spacing
-and line breaks around and inside the array do not matter.
+body is one complete array.  The body is parsed as the first of two elements of an
+array that ends with a marker: an error object, text cut off mid-way, or anything after
+the body's array then leaves no array of exactly two.  Elements are parsed one by one, so
+one of another kind does not take the others with it.  Spacing does not matter.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ITEMS_SCHEMA = "struct<items:array<struct<product_id:bigint,date:string>>>"
+ITEM_SCHEMA = "struct<product_id:bigint,date:string>"
+STRICT = {"allowSingleQuotes": "false"}
 
 REASON_STATUS = "http_status"
 REASON_BODY = "malformed_body"
@@ -22,8 +23,10 @@ REASON_BODY = "malformed_body"
 def parsed_items(body: Column | str) -> Column:
     """The body's array of items, or NULL when the body is not one complete array."""
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.concat(F.lit('{"items":'), b, F.lit("}"))
-    return F.from_json(wrapped, ITEMS_SCHEMA).getField("items")
+    parts = F.from_json(F.concat(F.lit("["), b, F.lit(',"end"]')), "array<string>", STRICT)
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end") & F.ltrim(b).startswith("[")
+    items = F.from_json(F.when(whole, F.get(parts, F.lit(0))), "array<string>", STRICT)
+    return F.transform(items, lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
 
 
 def is_complete_array(body: Column | str) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.relational import dedup_rows, lookup_side
+from larder.operators.relational import dedup_rows
 from larder.schemas import TableSpec
 
 REASONS = "reasons"
@@ -81,7 +81,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
     """Rows of ``child`` whose non-NULL key matches no ``parent`` row."""
     parent_keys = parent.select(F.col(parent_key or key).alias(key)).distinct()
     return child.filter(F.col(key).isNotNull()).join(
-        lookup_side(parent_keys, bound_by=parent), on=key, how="left_anti"
+        parent_keys, on=key, how="left_anti"
     ).select(*[F.col(f"`{c}`") for c in child.columns])
 
 

@@ -1,9 +1,8 @@
 """Relational building blocks: projection, renaming, dedup and lookup joins.
 
-Lookup joins decide broadcasting from a measured bound: the lookup side is counted
-with a limit (so the check reads at most ``bound + 1`` rows of a plain scan), and is
-broadcast only when it fits.  Beyond the bound the join stays a shuffle join, where
-adaptive execution splits partitions made large by a hot key.
+Lookup joins carry no hint.  Spark broadcasts a side whose size in bytes, known from its
+files or measured while the query runs, is below ``spark.sql.autoBroadcastJoinThreshold``;
+any other join shuffles, and adaptive execution splits partitions made large by a hot key.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import broadcast_row_limit
 
 
 def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -35,54 +33,24 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (read with an early stop)."""
-    bound = max_rows if max_rows is not None else broadcast_row_limit(df.sparkSession)
-    return df.limit(bound + 1).count() <= bound
-
-
-def lookup_side(
-    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None
-) -> DataFrame:
-    """Mark a lookup for broadcast when its measured size is within the bound.
-
-    ``bound_by`` is a cheaper frame with at least as many rows as ``df`` (for a
-    lookup made by grouping or distinct, the table it was made from); counting it
-    with an early stop proves the bound without running the aggregation twice.
-    """
-    probe = bound_by if bound_by is not None else df
-    return F.broadcast(df) if fits_broadcast(probe, max_rows) else df
-
-
 def left_lookup(
     df: DataFrame,
     lookup: DataFrame,
     key: str | list[str],
-    max_rows: int | None = None,
-    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer equi-join on shared key columns, which appear once and first.
 
     A missing or NULL key gives NULL lookup columns; NULL never matches NULL; a key
-    repeated in the lookup multiplies the row.  ``bound_by`` is as for
-    ``lookup_side``.
+    repeated in the lookup multiplies the row.
     """
-    return df.join(lookup_side(lookup, max_rows, bound_by), on=key, how="left")
+    return df.join(lookup, on=key, how="left")
 
 
 def left_lookup_chain(
     df: DataFrame,
     lookups: Iterable[tuple[DataFrame, str | list[str]]],
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Apply several left lookups in turn; each may miss independently."""
     for lookup, key in lookups:
-        df = left_lookup(df, lookup, key, max_rows)
+        df = left_lookup(df, lookup, key)
     return df
-
-
-def semi_filter(
-    df: DataFrame, keys: DataFrame, on: str | list[str], keep: bool = True
-) -> DataFrame:
-    """Keep rows whose key is (``keep``) or is not in ``keys``; never multiplies rows."""
-    return df.join(lookup_side(keys), on=on, how="left_semi" if keep else "left_anti")

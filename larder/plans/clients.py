@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import normalized_name
 from larder.operators.graph import connected_components
-from larder.operators.relational import lookup_side
 from larder.plans import common
 from larder.sources.tables import read_source
 
@@ -36,7 +35,7 @@ def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
         "client_id", F.coalesce("component", "client_id").alias("cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return clustered.join(lookup_side(sizes), "cluster_id").select(
+    return clustered.join(sizes, "cluster_id").select(
         "client_id", "cluster_id", "cluster_size"
     )
 

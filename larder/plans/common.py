@@ -102,7 +102,7 @@ def feed_items(calls: DataFrame) -> DataFrame:
             "fetch_id",
             "feed_date",
             F.col("item.product_id").alias("product_id"),
-            F.try_to_date(F.col("item.date")).alias("stock_date"),
+            F.when(F.col("item.date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("item.date")).alias("stock_date"),
         )
         .filter(F.col("product_id").isNotNull() & F.col("stock_date").isNotNull())
     )

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from larder.functions.dates import month_start, utc_day
 from larder.functions.feed import REASON_BODY
-from larder.operators.relational import lookup_side
 from larder.plans import common
 from larder.schemas import FEED_TABLE, SOURCE_SCHEMAS
 from larder.session import run_folder
@@ -31,15 +30,15 @@ PAIRS_TABLE = common.OUT_OF_STOCK_PAIRS
 def land_feed_bronze(payloads: DataFrame, lake: str, load_date) -> int:
     """Store raw calls as JSON lines for the load day, one folder per requested day.
 
-    Rows are range-partitioned by requested day first, so each day's calls are
-    written by one task into one file instead of one file per task and day.  The
+    Rows are range-partitioned by requested day and call first, so a day's calls are
+    written by one task, or by a few if the day has a large share of all calls.  The
     partition count is the cluster's parallelism (given explicitly, so adaptive
     execution does not merge the ranges into one writing task).  Returns the number
     of calls written, counted after the range sampling so it counts each row once.
     """
     path = snapshots.day_path(f"{lake}/bronze", FEED_TABLE, load_date)
     tasks = payloads.sparkSession.sparkContext.defaultParallelism
-    ranged = payloads.repartitionByRange(tasks, "feed_date")
+    ranged = payloads.repartitionByRange(tasks, "feed_date", "fetch_id")
     return common.write_counted(
         ranged, lambda d: d.write.mode("overwrite").partitionBy("feed_date").json(path)
     )
@@ -63,25 +62,20 @@ def feed_extract_job(
 ) -> tuple[int, int]:
     """Bronze landing, quarantine of rejected calls and silver pairs for one load day.
 
-    The calls are persisted once; the rows landed in bronze are the rows the
-    quarantine and the silver pairs are computed from, so a retried task never sees
-    different calls and the landed folders need not be listed again.
+    The quarantine and the silver pairs are computed from the rows landed in bronze, so
+    the service is called once, whatever is lost or tried again later.
     Returns (calls landed in bronze, distinct pairs written to silver).
     """
-    landed = payloads.persist()
-    try:
-        calls_landed = land_feed_bronze(landed, lake, load_date)
-        calls = common.checked_calls(landed)
-        rejected = calls.filter(F.col("reason").isNotNull()).select(
-            "fetch_id", "feed_date", "page", "http_status", "reason", "body"
-        ).distinct()
-        snapshots.snapshot_write(rejected, f"{lake}/quarantine", FEED_TABLE, load_date)
-        written = common.write_counted(
-            common.feed_pairs_of(landed),
-            lambda d: snapshots.snapshot_write(d, f"{lake}/silver", PAIRS_TABLE, load_date),
-        )
-    finally:
-        landed.unpersist()
+    calls_landed = land_feed_bronze(payloads, lake, load_date)
+    landed = read_feed_bronze(spark, lake, load_date)
+    rejected = common.checked_calls(landed).filter(F.col("reason").isNotNull()).select(
+        "fetch_id", "feed_date", "page", "http_status", "reason", "body"
+    )
+    snapshots.snapshot_write(rejected.distinct(), f"{lake}/quarantine", FEED_TABLE, load_date)
+    written = common.write_counted(
+        common.feed_pairs_of(landed),
+        lambda d: snapshots.snapshot_write(d, f"{lake}/silver", PAIRS_TABLE, load_date),
+    )
     return calls_landed, written
 
 
@@ -144,7 +138,7 @@ def out_of_stock_rate_by_department(
     named = (
         common.product_departments_of(products)
         .filter(F.col("department_id").isNotNull())
-        .join(lookup_side(common.department_names(spark, source_dir)), "department_id")
+        .join(common.department_names(spark, source_dir), "department_id")
         .select("product_id", "department")
     )
     months = (
@@ -163,7 +157,7 @@ def out_of_stock_rate_by_department(
     )
     oos = (
         common.feed_pairs(spark, source_dir)
-        .join(lookup_side(named, bound_by=products), "product_id")
+        .join(named, "product_id")
         .groupBy("department", month_start("stock_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("oos_product_days"))
     )
@@ -185,7 +179,7 @@ def sales_during_out_of_stock(spark: SparkSession, source_dir: str) -> DataFrame
     """Order lines recorded for a product on a day the feed lists it out of stock."""
     pairs = common.feed_pairs(spark, source_dir).withColumnRenamed("stock_date", "order_date")
     lines = common.order_lines(spark, source_dir)
-    matched = lines.join(lookup_side(pairs), ["product_id", "order_date"])
+    matched = lines.join(pairs, ["product_id", "order_date"])
     return matched.groupBy(
         "product_id", F.col("order_date").alias("stock_date")
     ).agg(

@@ -1,10 +1,9 @@
 """Incremental maintenance of the warehouse: snapshot diffs, history, upserts, day refresh.
 
-Stored tables are Parquet folders.  A merge reads the stored table, combines it with
-the new snapshot and writes the result back to the same folder; the combined rows
-are checkpointed first (into the session's shared checkpoint folder), which cuts
-their lineage to the old files so that overwriting them is safe.  Every merge is
-idempotent: applying the same snapshot or batch again leaves the table unchanged.
+Stored tables are Parquet folders with one subfolder per version.  A merge reads the
+newest complete version, combines it with the new snapshot and writes the next version
+beside it, so a merge that stops part-way loses nothing and can be run again.  Every merge
+is idempotent: applying the same snapshot or batch again leaves the rows unchanged.
 
 Comparisons use whole rows with NULL equal to NULL, done by grouping rather than by
 joins on nullable columns.
@@ -21,8 +20,8 @@ from pyspark.sql import types as T
 from larder.operators.relational import dedup_rows
 from larder.plans.warehouse import orders_fact
 from larder.schemas import ORDERS_FACT
-from larder.session import shared_root
-from larder.sources.paths import is_complete
+from larder.sources.paths import is_complete, list_folders, path_exists
+
 
 def snapshot_changes(day1: DataFrame, day2: DataFrame, key: str = "client_id") -> DataFrame:
     """Classify each key as 'inserted', 'deleted' or 'changed' between two snapshots.
@@ -47,15 +46,28 @@ def snapshot_changes(day1: DataFrame, day2: DataFrame, key: str = "client_id") -
     return per_key.select(key, change.alias("change")).filter(F.col("change").isNotNull())
 
 
-def _replace_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` even when ``df`` was read from it (lineage cut first)."""
-    shared_root(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+def _next_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table's next version; earlier ones stay as they are."""
+    spark = df.sparkSession
+    done = [int(v) for v in list_folders(spark, path, "version=")]
+    target = f"{path.rstrip('/')}/version={max(done, default=0) + 1}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
+    """The newest version that was written to the end; a table that has none yet is empty.
+
+    Versions whose write stopped part-way are passed over.  One that was finished and has
+    lost its completion mark since is damage, and raises.
+    """
+    versions = sorted((int(v) for v in list_folders(spark, path, "version=")), reverse=True)
+    for v in versions:
+        folder = f"{path.rstrip('/')}/version={v}"
+        if is_complete(spark, folder):
+            return spark.read.parquet(folder)
+        if not path_exists(spark, f"{folder}/_temporary"):
+            raise FileNotFoundError(f"the stored table is damaged: {folder}")
     return spark.createDataFrame([], schema)
 
 
@@ -95,8 +107,7 @@ def merge_history(
         F.when(F.col("in_s") == 0, day).cast("date").alias("valid_to"),
         (F.col("in_s") == 1).alias("is_current"),
     )
-    _replace_folder(closed.unionByName(merged), path)
-    return spark.read.parquet(path)
+    return _next_version(closed.unionByName(merged), path)
 
 
 def upsert_dimension(
@@ -110,8 +121,7 @@ def upsert_dimension(
     snap = dedup_rows(snapshot)
     stored = _stored(spark, path, snap.schema)
     kept = stored.join(snap.select(*key).distinct(), list(key), "left_anti")
-    _replace_folder(kept.unionByName(snap.select(*stored.columns)), path)
-    return spark.read.parquet(path)
+    return _next_version(kept.unionByName(snap.select(*stored.columns)), path)
 
 
 def fact_schema() -> T.StructType:
@@ -124,11 +134,11 @@ def replace_fact_days(fact: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite rewrites only the ``time_id`` folders present in
     ``fact``; all other days, and rows without a day, stay as stored.  Rows are
-    hash-partitioned by day first, so each day folder gets one file.
+    rebalanced by day first: one file per day folder, more for a day that is very large.
     """
     (
         fact.select(*ORDERS_FACT.columns)
-        .repartition("time_id")
+        .hint("rebalance", "time_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("time_id")

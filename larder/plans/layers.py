@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.checks import Rule, reconcile, with_reasons
-from larder.operators.relational import dedup_rows, lookup_side
+from larder.operators.relational import dedup_rows
 from larder.plans.common import ORDER_COLUMNS, run_concurrently, write_counted
 from larder.plans.quality import order_rules
 from larder.schemas import DATABASE_TABLES, SOURCE_SCHEMAS
@@ -214,7 +214,7 @@ def bronze_csv_roundtrip(spark: SparkSession, source_dir: str, table: str = "pro
 def tag_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines with ``reasons``: failed rules in order, '' when all pass."""
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    flagged = dedup_rows(lines).join(lookup_side(known), "product_id", "left")
+    flagged = dedup_rows(lines).join(known, "product_id", "left")
     rules = order_rules() + [Rule("product_known", F.col("_known"))]
     return with_reasons(flagged, rules).select(*ORDER_COLUMNS, "reasons")
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from larder.functions.text import is_padded
 from larder.operators.checks import Rule, key_conflicts, orphan_rows, with_reasons
-from larder.operators.relational import dedup_rows, lookup_side
+from larder.operators.relational import dedup_rows
 from larder.plans import common
 from larder.schemas import DATABASE_TABLES, FEED_TABLE
 from larder.sources.tables import read_source
@@ -88,7 +88,7 @@ def _flag_orphans(df: DataFrame, refs, spark: SparkSession, source_dir: str) ->
             .distinct()
             .withColumn(f"_hit{i}", F.lit(True))
         )
-        df = df.join(lookup_side(keys, bound_by=parent_rows), df[col] == F.col(f"_k{i}"), "left")
+        df = df.join(keys, df[col] == F.col(f"_k{i}"), "left")
         flags.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
     orphan = F.lit(False)
     for flag in flags:

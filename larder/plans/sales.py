@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import iso_week, iso_week_year, month_start, months_between_starts
-from larder.operators.relational import left_lookup, lookup_side
+from larder.operators.relational import left_lookup
 from larder.plans import common
 from larder.session import shared_root
 from larder.sources.tables import read_source
@@ -99,7 +99,7 @@ def top_products_by_department(spark: SparkSession, source_dir: str, top: int =
     totals = common.sales_lines(spark, source_dir).groupBy("product_id").agg(_qty())
     products = read_source(spark, source_dir, "products")
     depts = common.product_departments_of(products).filter(F.col("department_id").isNotNull())
-    ranked = totals.join(lookup_side(depts, bound_by=products), "product_id").withColumn(
+    ranked = totals.join(depts, "product_id").withColumn(
         "rank",
         F.row_number().over(
             Window.partitionBy("department_id").orderBy(F.desc("quantity"), "product_id")
@@ -183,7 +183,7 @@ def store_rank_in_area(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(_qty())
     )
     stores = common.distinct_stores(spark, source_dir).select("store_id", "location_area_id")
-    ranked = per_store.join(lookup_side(stores), "store_id").withColumn(
+    ranked = per_store.join(stores, "store_id").withColumn(
         "area_rank",
         F.dense_rank().over(Window.partitionBy("location_area_id").orderBy(F.desc("quantity"))),
     )
@@ -289,8 +289,8 @@ def cross_area_shopping(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("store_id", F.col("location_area_id").alias("store_area"))
         .filter(F.col("store_area").isNotNull())
     )
-    joined = per_pair.join(lookup_side(homes), "client_id").join(
-        lookup_side(store_areas), "store_id"
+    joined = per_pair.join(homes, "client_id").join(
+        store_areas, "store_id"
     )
     away = F.when(F.col("store_area") != F.col("home_area"), F.col("quantity")).otherwise(0)
     return (
@@ -369,16 +369,17 @@ def product_pair_cooccurrence(
     product_baskets = baskets.groupBy("product_id").agg(_one().alias("baskets"))
     frequent = product_baskets.filter(F.col("baskets") >= min_orders)
     items = baskets.join(
-        lookup_side(frequent.select("product_id"), bound_by=product_baskets), "product_id", "left_semi"
+        frequent.select("product_id"), "product_id", "left_semi"
     )
+    n_largest = min(min_orders, 63)  # the baskets set apart are bits of a 64-bit mask
     largest = (
         items.groupBy("order_id").agg(_one().alias("size"))
         .orderBy(F.desc("size"), "order_id")
-        .limit(min_orders)
+        .limit(n_largest)
         .collect()
     )
     big = []
-    if len(largest) == min_orders:
+    if len(largest) == n_largest:
         cut = largest[-1]["size"]
         big = [r["order_id"] for r in largest if r["size"] > cut]
     is_big = F.col("order_id").isin(big) if big else F.lit(False)
@@ -405,8 +406,8 @@ def product_pair_cooccurrence(
             F.coalesce(F.col("mask_a"), F.lit(0)).bitwiseAND(F.coalesce(F.col("mask_b"), F.lit(0)))
         )
         pairs = (
-            pairs.join(lookup_side(ma, bound_by=product_baskets), "product_a", "left")
-            .join(lookup_side(mb, bound_by=product_baskets), "product_b", "left")
+            pairs.join(ma, "product_a", "left")
+            .join(mb, "product_b", "left")
             .select("product_a", "product_b", (F.col("orders") + shared).alias("orders"))
         )
     pairs = pairs.filter(F.col("orders") >= min_orders)
@@ -414,8 +415,8 @@ def product_pair_cooccurrence(
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     return (
-        pairs.join(lookup_side(fa, bound_by=product_baskets), "product_a")
-        .join(lookup_side(fb, bound_by=product_baskets), "product_b")
+        pairs.join(fa, "product_a")
+        .join(fb, "product_b")
         .select(
             "product_a",
             "product_b",

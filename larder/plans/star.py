@@ -204,6 +204,9 @@ def publish_bucketed_star(
     feed_extract_job(spark, read_source(spark, source_dir, FEED_TABLE), lake, load_date)
     names = [spec.name for spec in schemas.DECLARED_TABLES]
     built = build_star(read_silver_inputs(spark, lake, load_date, inputs + [PAIRS_TABLE]), names)
+    for name in names:
+        if built[name][1] is not None:
+            built[name][1].write.parquet(f"{lake}/quarantine/{name}")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return publish_declared(
         spark,
@@ -220,7 +223,7 @@ def warehouse_table_write(
     """Write the declared product dimension as a bucketed zlib ORC table and read it back."""
     from larder.plans.common import distinct_source
 
-    accepted, _ = wh.conformed(distinct_source(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)
+    accepted = wh.accepted_rows(distinct_source(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     publish_declared(
         spark, database, [(schemas.DIM_PRODUCTS_KEYED, accepted)], n,

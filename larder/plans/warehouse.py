@@ -19,6 +19,7 @@ from larder.functions.dates import day_key, iso_week, iso_weekday
 from larder.operators.checks import conform_schema
 from larder.operators.relational import left_lookup_chain
 from larder.plans import common
+from larder.session import run_folder
 from larder.sources.tables import read_source
 
 
@@ -105,24 +106,31 @@ def _silver(spark: SparkSession, source_dir, table: str) -> DataFrame:
     return common.distinct_source(spark, source_dir, table)
 
 
+def accepted_rows(rows: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """The rows that fit the declared layout; the others are written, with reasons, to a quarantine."""
+    accepted, rejected = conformed(rows, spec)
+    rejected.write.parquet(run_folder(rows.sparkSession, f"quarantine-{spec.name}"))
+    return accepted
+
+
 def dim_clients_keyed_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared client dimension: silver shoppers that fit the declared types and lengths."""
-    return conformed(_silver(spark, source_dir, "shoppers"), schemas.DIM_CLIENTS_KEYED)[0]
+    return accepted_rows(_silver(spark, source_dir, "shoppers"), schemas.DIM_CLIENTS_KEYED)
 
 
 def dim_products_keyed_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared product dimension keeping aisle and department keys, length-checked."""
-    return conformed(_silver(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)[0]
+    return accepted_rows(_silver(spark, source_dir, "products"), schemas.DIM_PRODUCTS_KEYED)
 
 
 def dim_aisles_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared aisle dimension; an aisle id with two names gives two rows."""
-    return conformed(_silver(spark, source_dir, "aisles"), schemas.DIM_AISLES)[0]
+    return accepted_rows(_silver(spark, source_dir, "aisles"), schemas.DIM_AISLES)
 
 
 def dim_departments_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared department dimension, names as stored."""
-    return conformed(_silver(spark, source_dir, "departments"), schemas.DIM_DEPARTMENTS)[0]
+    return accepted_rows(_silver(spark, source_dir, "departments"), schemas.DIM_DEPARTMENTS)
 
 
 def dim_dates_query(spark: SparkSession, source_dir: str) -> DataFrame:

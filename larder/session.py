@@ -14,10 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest lookup, in rows, that joins may broadcast to every task.
-BROADCAST_ROWS_KEY = "larder.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if a local session lacks one."""
@@ -40,9 +36,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Row bound under which a lookup side may be broadcast."""
-    value = spark.conf.get(BROADCAST_ROWS_KEY, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS

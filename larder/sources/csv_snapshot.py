@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows per bronze file: multi-line CSV cannot be split on read, so files are kept
-# bounded (tens of MB) to let every later read run in parallel.
-MAX_ROWS_PER_FILE = 200_000
+# bounded (100 to 250 MB) to let every later read run in parallel.
+MAX_ROWS_PER_FILE = 4_000_000
 
 WRITE_OPTIONS = {
     "header": "true",

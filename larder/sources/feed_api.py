@@ -2,8 +2,10 @@
 
 The service lists, per day, the products that were out of stock, in pages of at
 most ``page_size`` items.  Each Spark task fetches one day: it asks for page 1, 2,
-... until a page holds fewer than ``page_size`` items, retrying failed calls
-(HTTP 429 and 5xx) a few times.  Every call, failed or not, becomes one row in the
+... until a complete page holds fewer than ``page_size`` items, retrying failed calls
+(HTTP 429 and 5xx) and cut-off bodies a few times.  A page that stays cut off is logged
+and the next one asked for; a page that keeps failing, or as many cut-off pages in a row
+as there are tries, raises an error, so a day is never taken as complete when it is not.  Every call, failed or not, becomes one row in the
 same shape as the logged calls (``fetch_id, feed_date, page, fetched_at,
 http_status, body``), so ``larder.plans.feed.feed_extract_job`` lands and parses
 the result unchanged.
@@ -11,8 +13,8 @@ the result unchanged.
 Two transports:
 
 * ``http``: ``GET <url>?date=YYYY-MM-DD&page=N`` with the standard library;
-* ``files``: saved responses ``<root>/<YYYY-MM-DD>/page-<N>.json`` (a missing file
-  ends the day), which replays an earlier fetch or serves tests.
+* ``files``: saved responses ``<root>/<YYYY-MM-DD>/page-<N>.json`` below a path or URI
+  that every executor can reach (a missing file ends the day).
 
 Register once per session with ``register(spark)``, then::
 
@@ -27,13 +29,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import json
-import os
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -47,8 +51,8 @@ class DayPartition(InputPartition):
         self.day = day
 
 
-def _fetch_id(day: str, page: int, attempt: int) -> int:
-    digest = hashlib.sha256(f"{day}/{page}/{attempt}".encode()).digest()
+def _fetch_id(day: str, page: int, attempt: int, at: dt.datetime) -> int:
+    digest = hashlib.sha256(f"{day}/{page}/{attempt}/{at.isoformat()}".encode()).digest()
     return int.from_bytes(digest[:8], "big") & ((1 << 63) - 1)
 
 
@@ -69,7 +73,6 @@ class FeedReader(DataSourceReader):
         self.root = options.get("root", "")
         self.page_size = int(options.get("page_size", "50"))
         self.retries = int(options.get("retries", "3"))
-        self.max_pages = int(options.get("max_pages", "10000"))
         self.backoff = float(options.get("backoff_seconds", "1"))
 
     def partitions(self):
@@ -79,11 +82,12 @@ class FeedReader(DataSourceReader):
     def _call(self, day: str, page: int) -> tuple[int, str] | None:
         """(status, body) of one call, or None when the day has no such page."""
         if self.transport == "files":
-            path = os.path.join(self.root, day, f"page-{page}.json")
-            if not os.path.exists(path):
+            store, root = fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", self.root))
+            path = f"{root.rstrip('/')}/{day}/page-{page}.json"
+            if store.get_file_info(path).type != fs.FileType.File:
                 return None
-            with open(path, encoding="utf-8") as fh:
-                return 200, fh.read()
+            with store.open_input_stream(path) as fh:
+                return 200, fh.read().decode("utf-8")
         query = urllib.parse.urlencode({"date": day, "page": page})
         try:
             with urllib.request.urlopen(f"{self.url}?{query}", timeout=30) as resp:
@@ -94,27 +98,26 @@ class FeedReader(DataSourceReader):
     def read(self, partition: DayPartition):
         day = partition.day
         feed_date = dt.date.fromisoformat(day)
-        for page in range(1, self.max_pages + 1):
-            result = None
+        broken = 0
+        for page in itertools.count(1):
+            status, items = 0, None
             for attempt in range(self.retries + 1):
                 result = self._call(day, page)
                 if result is None:
                     return
                 status, body = result
-                yield (
-                    _fetch_id(day, page, attempt),
-                    feed_date,
-                    page,
-                    dt.datetime.now(dt.timezone.utc),
-                    status,
-                    body,
-                )
-                if status not in RETRY_STATUSES:
+                now = dt.datetime.now(dt.timezone.utc)
+                yield _fetch_id(day, page, attempt, now), feed_date, page, now, status, body
+                items = _items_in(body) if status == 200 else None
+                if items is not None or status not in RETRY_STATUSES | {200}:
                     break
                 time.sleep(self.backoff * (attempt + 1))
-            status, body = result
-            items = _items_in(body) if status == 200 else None
-            if items is None or items < self.page_size:
+            if status != 200:
+                raise RuntimeError(f"page {page} of {day} failed with status {status}")
+            broken = broken + 1 if items is None else 0
+            if broken > self.retries:
+                raise RuntimeError(f"{broken} pages in a row up to page {page} of {day} were cut off")
+            if items is not None and items < self.page_size:
                 return
 
 

@@ -28,3 +28,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def require_complete(spark: SparkSession, path: str, what: str) -> None:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{what} is missing or incomplete: {path}")
+
+
+def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders directly below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+    return [n[len(prefix) :] for n in names if n.startswith(prefix)]

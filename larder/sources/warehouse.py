@@ -83,7 +83,10 @@ def publish_declared(
     counts = None
     for spec, df in tables:
         name = create_declared_table(spark, db, spec, buckets)
-        df.select(*spec.columns).write.insertInto(name, overwrite=True)
+        rows = df.select(*spec.columns)
+        if spec.bucket_by:  # each bucket then comes from one task, as one file
+            rows = rows.repartition(buckets, *spec.bucket_by)
+        rows.write.insertInto(name, overwrite=True)
         part = spark.table(name).agg(
             F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("rows")
         )

@@ -65,13 +65,12 @@ def new_rows(
 def write_batch(rows: DataFrame, batch_id: int, path: str, partition_by: Sequence[str]) -> None:
     """Write rows as this batch's partitions, replacing only those partitions.
 
-    Rows are first hash-partitioned by the partition columns, so each table
-    partition of the batch is written by one task as one file, not one file per
-    task and partition.
+    Rows are first rebalanced by the partition columns: a table partition of usual size
+    is written as one file, and adaptive execution splits a large one over several tasks.
     """
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .repartition(*partition_by, BATCH_COLUMN)
+        .hint("rebalance", *partition_by, BATCH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH_COLUMN)

@@ -163,6 +163,7 @@ def test_forecast_beats_weekday_baseline(spark, sf_mid):
             same = [d for d in hist if d.weekday() == wd]
             base[(p, wd)] = sum(actual.get((p, d), 0) for d in same) / len(same)
     total = sum(actual.get((p, d), 0) for p in products for d in days)
+    assert 0.7 <= sum(forecast.values()) / total <= 1.3
     err = sum(abs(forecast[(p, d)] - actual.get((p, d), 0)) for p in products for d in days)
     base_err = sum(abs(base[(p, d.weekday())] - actual.get((p, d), 0)) for p in products for d in days)
     assert err / total <= base_err / total

@@ -31,14 +31,16 @@ def test_file_transport_pages_and_extraction(spark, scratch):
         .option("transport", "files")
         .option("root", root)
         .option("page_size", "2")
+        .option("backoff_seconds", "0")
+        .option("retries", "1")
         .load()
     )
     assert calls.rdd.getNumPartitions() == 3
-    rows = sorted((r.feed_date, r.page, r.http_status) for r in calls.collect())
-    # Day 1 stops after the short page 2; day 2 stops at the broken page 1; day 3 has none.
-    assert rows == [(dt.date(2024, 1, 1), 1, 200), (dt.date(2024, 1, 1), 2, 200), (dt.date(2024, 1, 2), 1, 200)]
+    rows = sorted((r.feed_date.day, r.page) for r in calls.collect())
+    # Day 1 ends with the short page 2; day 2 tries its cut-off page 1 again and goes on; day 3 has none.
+    assert rows == [(1, 1), (1, 2), (2, 1), (2, 1), (2, 2)]
     landed, pairs = feed.feed_extract_job(spark, calls, f"{scratch}/lake", "2024-01-03")
-    assert landed == 3 and pairs == 2
+    assert landed == 5 and pairs == 3
     assert sorted(tuple(r) for r in common.feed_pairs_of(calls).collect()) == [
-        (1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 1))
+        (1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 1)), (4, dt.date(2024, 1, 2))
     ]

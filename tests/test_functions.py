@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from larder.functions import dates, feed, text
+from larder.plans import common
 
 
 def test_calendar_expressions(spark):
@@ -73,3 +74,28 @@ def test_feed_body_checks(spark):
     df = spark.createDataFrame(bodies, "body string, status int")
     out = [r[0] for r in df.select(feed.rejection_reason("status", "body")).collect()]
     assert out == [None, None, "malformed_body", "malformed_body", "malformed_body", "http_status"]
+
+
+def test_feed_bodies_are_whole_arrays_and_days_are_iso(spark):
+    # Response bodies made up for the test, some of them deliberately corrupted.
+    bodies = {
+        '[{"product_id": 1, "date": "2024-01-01"}]': [(1, "2024-01-01")],
+        ' [ ]\n': [],
+        '[{"product_id": 2, "date": "2024-01-01"}, 7]': [(2, "2024-01-01")],
+        '[]} junk': None,
+        '[{"product_id": 3, "date": "2024-01-01"}]} tail': None,
+        '[],"x":1': None,
+        '[{"product_id": 4, "date": "2024-0': None,
+        '{"error": "busy", "code": 5}': None,
+        '': None,
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", feed.parsed_items("body").alias("items"))
+    for r in rows.collect():
+        want, got = bodies[r["body"]], r["items"]
+        assert (got is None) == (want is None), r["body"]
+        assert want is None or [(i.product_id, i.date) for i in got if i and i.product_id] == want
+    calls = spark.createDataFrame(
+        [(1, None, 200, '[{"product_id": 1, "date": "2021"}, {"product_id": 2, "date": "2021-02-03"}]')],
+        "fetch_id long, feed_date date, http_status int, body string",
+    )
+    assert [r.product_id for r in common.feed_pairs_of(calls).collect()] == [2]

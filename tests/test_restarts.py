@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from larder.plans import layers, star
+from larder.plans import history, layers, star
 from larder.sources.warehouse import FolderWarehouse
 
 
@@ -53,3 +53,18 @@ def test_warehouse_load_waits_for_every_silver_input(spark, sf_small, scratch):
     with pytest.raises(FileNotFoundError):
         star.load_star_job(spark, lake, "2024-01-01", warehouse)
     assert not os.path.exists(f"{lake}/warehouse")
+
+
+def test_history_merge_that_stops_loses_nothing(spark, scratch):
+    path = f"{scratch}/history"
+    day = lambda rows: spark.createDataFrame(rows, "client_id long, fullname string")
+    history.merge_history(spark, path, day([(1, "Ann"), (2, "Bo")]), "2024-01-01")
+    # A write that stopped part-way leaves a version without its completion mark.
+    os.makedirs(f"{path}/version=2/_temporary")
+    got = history.merge_history(spark, path, day([(1, "Ann")]), "2024-01-02")
+    assert sorted((r.client_id, str(r.valid_from), r.is_current) for r in got.collect()) == [
+        (1, "2024-01-01", True), (2, "2024-01-01", False)
+    ]
+    os.remove(f"{path}/version=3/_SUCCESS")
+    with pytest.raises(FileNotFoundError):
+        history.merge_history(spark, path, day([(1, "Ann")]), "2024-01-03")
