@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import jobs, leaks, near, packing, quality, secrets
-from larder.llm.staging import saved
+from larder.llm.staging import rows_by_id, saved
 from larder.llm.tokens import vocabulary_file
 from larder.sources.tables import read_source
 
@@ -18,25 +18,24 @@ from larder.sources.tables import read_source
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules, whose cutoffs the labelled ones set."""
     judged = quality.assess(docs, read_source(spark, source_dir, "labels"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return rows_by_id(docs, judged.filter("not kept").select("doc_id"), keep=False).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    kept = near.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    others = near.near_duplicates(docs).filter("not kept").select("doc_id")
+    return rows_by_id(docs, others, keep=False).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = saved(leaks.find_leaks(docs, read_source(spark, source_dir, "benchmark")), "leaks")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = leaks.find_leaks(docs, read_source(spark, source_dir, "benchmark"))
+    return rows_by_id(docs, found.select("doc_id"), keep=False).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by a marker."""
-    found = saved(secrets.find_secrets(docs), "secrets")
-    return secrets.redact(docs, found).select(docs.columns)
+    return secrets.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

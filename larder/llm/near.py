@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.staging import saved
+from larder.llm.staging import rows_by_id, saved
 from larder.llm.words import Words, mix, scan, slices
 from larder.operators.graph import link_components
 
@@ -126,8 +126,7 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """id and full shingle set of the wanted documents."""
-    wanted = ids.toDF("doc_id").distinct()
-    chosen = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    chosen = rows_by_id(docs.select("doc_id", "text"), ids)
     sets = chosen.mapInArrow(_full_sets, "id long, shingles array<long>")
     return saved(sets.dropDuplicates(["id"]), "near-sets")
 

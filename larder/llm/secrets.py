@@ -134,26 +134,21 @@ def find_secrets(docs: DataFrame, min_guesses: float = 10.0) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with each secret span of ``find_secrets`` replaced by ``[secret]``; all rows stay."""
-    spans = found.filter("spans <> ''").select("doc_id", "spans").dropDuplicates(["doc_id"])
-    cut = F.aggregate(
-        F.split("spans", ","),
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda s, x: F.struct(
-            F.concat(
-                s["out"],
-                F.when(
-                    F.split(x, ":")[1].cast("int") >= s["at"],
-                    F.concat(
-                        F.substring("text", s["at"] + 1, F.split(x, ":")[1].cast("int") - s["at"]), F.lit("[secret]")
-                    ),
-                ).otherwise(""),
-            ).alias("out"),
-            F.greatest(s["at"], F.split(x, ":")[2].cast("int")).alias("at"),
-        ),
-        lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))),
-    )
-    return docs.join(spans, "doc_id", "left").withColumn(
-        "text", F.when(F.col("spans").isNotNull(), cut).otherwise(F.col("text"))
-    ).drop("spans")
+def redact(docs: DataFrame, min_guesses: float = 10.0) -> DataFrame:
+    """``docs`` with every secret of its texts replaced by ``[secret]``; all rows and columns stay."""
+
+    def clean(text: str) -> str:
+        out, at = [], 0
+        for start, _, end in find_spans(text, min_guesses):
+            if start >= at:
+                out += [text[at:start], "[secret]"]
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = batch.column("text")
+            cleaned = pa.array([t and clean(t) for t in texts.to_pylist()], texts.type)
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", cleaned)
+
+    return docs.mapInArrow(replace, docs.schema)
