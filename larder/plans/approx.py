@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds, for very large order tables.
 
 * Distinct buyers use HyperLogLog++ (``approx_count_distinct``) with a 1% relative
-  standard deviation; small groups are counted exactly by its sparse encoding.
+  standard deviation, whatever the size of a group.
 * Quantiles use mergeable quantile summaries (``percentile_approx``) whose rank
   error is at most ``1 / accuracy`` of the group's rows; results are values that
   occur in the data.
