@@ -44,7 +44,6 @@ def approx_quantity_percentiles(
         common.sales_lines(spark, source_dir).select("product_id", "quantity"),
         common.product_departments_of(products),
         "product_id",
-        bound_by=products,
     )
     q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
     return (

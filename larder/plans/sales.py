@@ -42,9 +42,9 @@ def product_department_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _with_department(df: DataFrame, spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add each product's department name; the lookup is bounded by the catalogue's rows."""
+    """Add each product's department name."""
     depts = product_department_names(spark, source_dir).select("product_id", "department")
-    return left_lookup(df, depts, "product_id", bound_by=read_source(spark, source_dir, "products"))
+    return left_lookup(df, depts, "product_id")
 
 
 def store_names(spark: SparkSession, source_dir: str) -> DataFrame:
