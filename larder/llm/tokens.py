@@ -14,8 +14,9 @@ import pyarrow as pa
 
 from larder.llm.words import scan
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_500_000  # about 60 MB
 JOINED_WORDS = 500
+ENCODED_STRINGS = 40  # joined strings encoded at a time; the tokenizer's results take far more room than their ids
 
 
 def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
@@ -42,21 +43,34 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted hashes of the known words
+        self.entry = np.zeros(0, np.int32)  # for each of them, its place in ``ends``
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each word hash, and whether it has one."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.entry[at], self.keys[at] == keys
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         """Encode new words, many in one string, parted by a special token."""
         joined = [
             "".join(w + self.mark for w in words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)
         ]
-        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        parts = []
+        for i in range(0, len(joined), ENCODED_STRINGS):
+            found = self.tokenizer.encode_batch_fast(joined[i : i + ENCODED_STRINGS], add_special_tokens=False)
+            parts += [np.array(e.ids, np.uint32) for e in found]
+        ids = np.concatenate(parts)
         marks = ids == self.mark_id
         ends = np.flatnonzero(marks) - np.arange(len(words))
-        size = len(self.index)
-        self.index.update(zip(keys, range(size, size + len(keys))))
+        order = np.argsort(keys)
+        place = np.searchsorted(self.keys, keys[order])
+        self.entry = np.insert(self.entry, place, (len(self.keys) + order).astype(np.int32))
+        self.keys = np.insert(self.keys, place, keys[order])
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
         self.ids = np.concatenate([self.ids, ids[~marks]])
 
@@ -64,19 +78,19 @@ class Encoder:
         """All ids in order, ``end_id`` after each text, and where each text's ids begin (n + 1)."""
         words = scan(texts)
         coded = pa.array(words.hash).dictionary_encode()
-        code, keys = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        if len(self.index) > CACHED_WORDS:
+        code, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        if len(self.keys) > CACHED_WORDS:
             self._forget()
-        new = [i for i, k in enumerate(keys) if k not in self.index]
-        if new:
+        new = np.flatnonzero(~self._find(keys)[1])
+        if len(new):
             raw = words.data.tobytes()
             at = np.flatnonzero(np.diff(np.maximum.accumulate(code), prepend=-1))[new]  # first occurrences
             spans = zip(words.start[at].tolist(), words.end[at].tolist())
             # A "<|" could spell the special token; its texts are encoded whole below.
-            self._learn([keys[i] for i in new], [raw[a:b].decode().replace("<|", "") for a, b in spans])
-        entry = np.array([self.index[k] for k in keys], np.int32)
+            self._learn(keys[new], [raw[a:b].decode().replace("<|", "") for a, b in spans])
+        entry = self._find(keys)[0]
         # One more entry, the end id, goes after the words of each text.
-        which = np.full(len(code) + len(texts), len(self.index), np.int32)
+        which = np.full(len(code) + len(texts), len(self.keys), np.int32)
         n_words = np.diff(words.first)
         which[np.arange(len(code)) + np.repeat(np.arange(len(texts)), n_words)] = entry[code]
         known = pa.ListArray.from_arrays(
