@@ -199,6 +199,28 @@ def fact_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def implausible_quantities(spark: SparkSession, source_dir: str, factor: int = 50) -> DataFrame:
+    """Sales lines with at least ``factor`` times the median quantity of their product.
+
+    The median is exact and taken from counts per quantity, so a product with very many
+    lines is combined in every task.  No median is below 1, hence only lines of at least
+    ``factor`` units are joined to it.
+    """
+    lines = common.distinct_source(spark, source_dir, "order_lines").filter("quantity > 0")
+    usual = (
+        lines.groupBy("product_id", "quantity")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("product_id").alias("of_product"))
+        .agg(F.percentile("quantity", F.lit(0.5), F.col("n")).alias("usual_quantity"))
+    )
+    return (
+        lines.filter(F.col("quantity") >= factor)
+        .join(usual, F.col("product_id").eqNullSafe(F.col("of_product")))
+        .filter(F.col("quantity") >= factor * F.col("usual_quantity"))
+        .drop("of_product")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALIDATE_ORDERS_SQL = """
@@ -316,3 +338,10 @@ def dedup_rows_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM order_lines"
+
+IMPLAUSIBLE_QUANTITIES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines WHERE quantity > 0),
+usual AS (SELECT product_id, median(quantity) AS usual_quantity FROM lines GROUP BY 1)
+SELECT l.*, u.usual_quantity FROM lines l JOIN usual u ON l.product_id IS NOT DISTINCT FROM u.product_id
+WHERE l.quantity >= 50 * u.usual_quantity
+"""

@@ -23,7 +23,7 @@ from larder.plans.layers import DEFAULT_DAY, ingest_tables_job, quarantine_root,
 from larder.schemas import DATABASE_TABLES, FEED_TABLE
 from larder.session import run_folder
 from larder.sources import snapshots
-from larder.sources.tables import read_source
+from larder.sources.tables import Database, read_source
 from larder.sources.warehouse import FolderWarehouse, publish_declared
 
 SILVER_INPUTS = DATABASE_TABLES + [PAIRS_TABLE]
@@ -153,6 +153,32 @@ def daily_refresh_job(spark: SparkSession, source_dir: str, lake: str, load_date
     return layers.unionByName(star.select(F.lit("warehouse").alias("layer"), "table_name", "rows"))
 
 
+def refresh_from_database_job(
+    spark: SparkSession,
+    database: Database | str,
+    payloads: DataFrame,
+    lake: str,
+    load_date,
+    warehouse,
+    tables: Sequence[str] = DATABASE_TABLES,
+) -> DataFrame:
+    """One day from a source database (or a folder of tables) through both layers to the warehouse.
+
+    ``payloads`` holds the logged calls to the out-of-stock service.  Returns ``stage``,
+    ``table_name`` and ``rows``: what the database held, both layers, and the warehouse
+    tables counted where they now are.  A name in ``tables`` that is not a plain identifier
+    is refused before anything is written.
+    """
+    sources = {t: read_source(spark, database, t) for t in tables}
+    rows = run_concurrently([lambda t=t, df=df: ("source", t, df.count()) for t, df in sources.items()])
+    for table, bronze, silver in ingest_tables_job(spark, database, lake, load_date, tables):
+        rows += [("bronze", table, bronze), ("silver", table, silver)]
+    feed_extract_job(spark, payloads, lake, load_date)
+    star = load_star_job(spark, lake, load_date, warehouse)
+    layers = spark.createDataFrame(rows, "stage string, table_name string, rows long")
+    return layers.unionByName(star.select(F.lit("warehouse").alias("stage"), "table_name", "rows"))
+
+
 # ---------------------------------------------------------------- queries
 
 def _lake_and_warehouse(spark: SparkSession):
@@ -290,3 +316,12 @@ DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
 )
 
 WAREHOUSE_TABLE_WRITE_SQL = wh.DIM_PRODUCTS_KEYED_SQL
+
+REFRESH_FROM_DATABASE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{stage}' AS stage, '{t}' AS table_name, count(*) AS rows FROM {rows}"
+        for t in DATABASE_TABLES
+        for stage, rows in (("source", t), ("bronze", t), ("silver", f"(SELECT DISTINCT * FROM {t}) d"))
+    ]
+    + [f"SELECT 'warehouse', table_name, rows FROM ({LOAD_STAR_SQL}) w"]
+)

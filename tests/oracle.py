@@ -18,6 +18,8 @@ SOURCE_TABLES = [
     "store_types",
     "location_areas",
     "oos_payloads",
+    "oos_call_log",
+    "product_snapshots",
 ]
 
 
