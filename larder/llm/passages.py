@@ -1,16 +1,12 @@
-"""Passages that repeat across documents, from a sparse suffix array.
-
-Of all word positions only the minimisers are kept: the positions whose four-word hash is
-the least within ``WINDOW`` neighbours.  They depend on the words alone, so both copies of a
-passage keep the same ones, and any passage of ``MIN_WORDS`` words holds at least one with
-``2 * CHUNK`` words of the passage after it.
-
-The kept suffixes, written as hashes of ``CHUNK`` words at a time, are sorted over the
-cluster.  Copies are then neighbours; each suffix is compared with the nearest ones of
-another document, and every agreement is extended word by word to the left and right in the
-texts themselves.  A passage in very many documents costs each of them two comparisons; its
-ends are those shared with these neighbours, so a third copy that agrees for a few words
-more to the left may not lengthen it.
+"""Passages that repeat across documents, from the hashes of all their word windows.
+
+A passage repeats where a window of ``MIN_WORDS`` words also stands in another document.
+Comparing every window of a corpus would move a row per word, so windows are first sifted
+by an anchor: the position, among the first ``WINDOW`` of a window, whose four-word hash is
+the least.  It depends on the words alone, so equal windows have equal anchors, and the
+``AFTER`` words from the anchor on lie inside the window.  Where no other document holds
+these words, none of the anchor's windows repeats.  The windows of all other anchors are
+compared whole, so no repeat is missed, however many documents hold a part of it.
 """
 
 from __future__ import annotations
@@ -19,10 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import Row
 
 from larder.llm.staging import saved
 from larder.llm.words import code_points, mix, scan, slices
@@ -30,170 +24,105 @@ from larder.llm.words import code_points, mix, scan, slices
 MIN_WORDS = 50
 GRAM = 4
 WINDOW = 20
-CHUNK = 12
-KEYS = ["k1", "k2", "k3", "k4"]
+AFTER = MIN_WORDS - WINDOW + 1
+CHUNK = 10
 _PLACES = mix(np.arange(1, CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _rolling(h: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` words from each position; words beyond the end count as zero."""
-    padded = np.concatenate([h, np.zeros(width, np.uint64)])
+def _combined(h: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """For each position, one hash of the values at these offsets from it; zero beyond the end."""
+    padded = np.concatenate([h, np.zeros(offsets[-1], np.uint64)])
     out = np.zeros(len(h), np.uint64)
-    for j in range(width):
-        out += padded[j : j + len(h)] * _PLACES[j]
+    for j, offset in enumerate(offsets):
+        out += padded[offset : offset + len(h)] * _PLACES[j]
     return mix(out)
 
 
-def minimisers(h: np.ndarray) -> np.ndarray:
-    """Positions whose four-word hash is the least of a window that holds them."""
-    if len(h) < MIN_WORDS:
+def _stretches(h: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each position, by chunks of which the last may overlap."""
+    chunks = _combined(h, list(range(CHUNK)))
+    return _combined(chunks, [*range(0, width - CHUNK, CHUNK), width - CHUNK]).view(np.int64)
+
+
+def anchors(h: np.ndarray) -> np.ndarray:
+    """The anchor of each window of ``MIN_WORDS`` words, in order of the windows."""
+    n = len(h) - MIN_WORDS + 1
+    if n < 1:
         return np.zeros(0, np.int64)
-    grams = _rolling(h, GRAM)[: len(h) - GRAM + 1]
-    windows = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, len(grams)))
-    return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
+    grams = _combined(h, list(range(GRAM)))[: n + WINDOW - 1]
+    return np.arange(n) + np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = scan(batch.column("text"))
-        chunks = np.concatenate([_rolling(words.hash, CHUNK), np.zeros(3 * CHUNK, np.uint64)]).view(np.int64)
-        bounds = list(zip(words.first[:-1].tolist(), words.first[1:].tolist()))
-        places = [minimisers(words.hash[a:b]) for a, b in bounds]
-        n = [len(p) for p in places]
-        at = np.concatenate(places + [np.zeros(0, np.int64)]) + np.repeat(words.first[:-1], n)
-        left = np.repeat(words.first[1:], n) - at
-        keep = left >= 2 * CHUNK  # a suffix shorter than that starts in no long passage's first half
-        columns = [batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(n)), n)[keep]))]
-        columns.append(pa.array((at - np.repeat(words.first[:-1], n))[keep]))
-        columns += [pa.array(chunks[at[keep] + j * CHUNK]) for j in range(4)]
-        yield pa.record_batch(columns, names=["doc_id", "place", *KEYS])
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring suffixes of different documents, and the ends of the partition."""
-    last = None
-    part = TaskContext.get().partitionId()
-    names = ["a", "at_a", "b", "at_b", "k1", "k2", "part"]
-
-    def rows(a, b, now):
-        columns = [now[0][a], now[1][a], now[0][b], now[1][b], now[2][a], now[3][a]]
-        return pa.record_batch([*(pa.array(c) for c in columns), pa.array(np.full(len(a), -1))], names=names)
-
-    def edge(c, i, side):
-        values = [c[0][i], c[1][i], side, 0, c[2][i], c[3][i], part]
-        return pa.record_batch([pa.array([int(v)]) for v in values], names=names)
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        now = [batch.column(x).to_numpy() for x in ("doc_id", "place", "k1", "k2")]
-        if last is None:
-            yield edge(now, 0, 0)
-        else:
-            now = [np.concatenate([x[-1:], y]) for x, y in zip(last, now)]
-        # Runs of one document within equal suffixes; the suffix before and after a run are its neighbours.
-        new = np.ones(len(now[0]), bool)
-        new[1:] = (now[0][1:] != now[0][:-1]) | (now[2][1:] != now[2][:-1]) | (now[3][1:] != now[3][:-1])
-        start = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        i = np.arange(len(new))
-        before = start[run] - 1
-        after = np.append(start, len(new))[run + 1]
-        equal = lambda x, y: (now[2][x] == now[2][y]) & (now[3][x] == now[3][y])
-        back = i[before >= 0]
-        back = back[equal(before[back], back)]
-        ahead = i[after < len(new)]
-        ahead = ahead[equal(after[ahead], ahead)]
-        yield rows(before[back], back, now)
-        yield rows(ahead, after[ahead], now)
-        last = now
-    if last is not None:
-        yield edge(last, -1, 1)
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grow every agreement of two texts as far as their words are equal."""
-    for batch in slices(batches, "text_a", 1 << 22):
-        sides = [scan(batch.column(c)) for c in ("text_a", "text_b")]
-        points = [code_points(w.data) for w in sides]
-        out = []
-        for i, places in enumerate(batch.column("places").to_pylist()):
-            a, b = (w.hash[w.first[i] : w.first[i + 1]] for w in sides)
-            done: dict[int, int] = {}
-            for p in sorted(places, key=lambda p: p["at_a"]):
-                x, y = p["at_a"], p["at_b"]
-                if x < done.get(x - y, 0):
-                    continue
-                n = min(len(a) - x, len(b) - y)
-                unequal = np.flatnonzero(a[x : x + n] != b[y : y + n])
-                right = int(unequal[0]) if len(unequal) else n
-                m = min(x, y)
-                unequal = np.flatnonzero(a[x - m : x] != b[y - m : y])
-                left = m - 1 - int(unequal[-1]) if len(unequal) else m
-                done[x - y] = x + right
-                if left + right >= MIN_WORDS:
-                    for side, at, other in ((0, x, 1), (1, y, 0)):
-                        w, low, high = sides[side], at - left, at + right
-                        first = w.first[i]
-                        base = points[side][w.offset[i]]
-                        start = points[side][w.start[first + low]] - base
-                        end = points[side][w.end[first + high - 1]] - base
-                        ids = batch.column("a")[i].as_py(), batch.column("b")[i].as_py()
-                        out.append((ids[side], low, high, int(start), int(end), ids[other]))
-        names = ["doc_id", "first_word", "end_word", "start", "end", "other"]
-        yield pa.record_batch([pa.array([r[k] for r in out], pa.int64()) for k in range(6)], names=names)
+        after = _stretches(words.hash, AFTER)
+        first = words.first.tolist()
+        places = [np.unique(anchors(words.hash[a:b])) for a, b in zip(first, first[1:])]
+        row = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        place = np.concatenate([np.zeros(0, np.int64), *places])
+        yield pa.record_batch(
+            [batch.column("doc_id").take(pa.array(row)), pa.array(place), pa.array(after[words.first[row] + place])],
+            names=["doc_id", "place", "after"],
+        )
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the anchors in ``places``: their first word, ends in code points, and hash."""
+    for batch in slices(batches, "text"):
+        words = scan(batch.column("text"))
+        whole, points = _stretches(words.hash, MIN_WORDS), code_points(words.data)
+        chosen = []
+        for i in range(batch.num_rows):
+            low, high = words.first[i : i + 2]
+            wanted = np.zeros(high - low, bool)
+            wanted[batch.column("places")[i].values.to_numpy()] = True
+            chosen.append(np.flatnonzero(wanted[anchors(words.hash[low:high])]))
+        row = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
+        place = np.concatenate([np.zeros(0, np.int64), *chosen])
+        at, base = words.first[row] + place, points[words.offset[row]]
+        ends = points[words.start[at]] - base, points[words.end[at + MIN_WORDS - 1]] - base
+        columns = [batch.column("doc_id").take(pa.array(row)), *(pa.array(c) for c in (place, *ends, whole[at]))]
+        yield pa.record_batch(columns, names=["doc_id", "first_word", "start", "end", "words"])
+
+
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that stand in more than one document, with the least and greatest of these."""
+    ends = rows.groupBy(key).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+    return ends.filter("least < greatest")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, start, end (code points), n_words and other_doc of every repeated passage.
 
     A passage is a stretch of a document covered by runs of at least ``MIN_WORDS`` words
-    that also stand in another document, of which the smallest id met is given.  Letter
+    that also stand in another document.  ``other_doc`` holds one of these runs too.  Letter
     case A-Z and the kind of white space do not matter.  Null and shorter texts have none;
     rows without a doc_id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    spark = docs.sparkSession
-    suffixes = docs.mapInArrow(_suffixes, "doc_id long, place long, k1 long, k2 long, k3 long, k4 long")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*KEYS, "doc_id", "place"]
-    ordered = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc_id", "place", "k1", "k2")
-    schema = "a long, at_a long, b long, at_b long, k1 long, k2 long, part long"
-    found = saved(ordered.mapInArrow(_neighbours, schema), "neighbours")
-    # Neighbours that the cut between two partitions parts: two rows a partition.
-    edges = sorted(found.filter("part >= 0").collect(), key=lambda r: (r.part, r.b))
-    across = [
-        Row(a=x.a, at_a=x.at_a, b=y.a, at_b=y.at_a)
-        for x, y in zip(edges[1::2], edges[2::2])
-        if (x.k1, x.k2) == (y.k1, y.k2) and x.a != y.a
-    ]
-    pairs = found.filter("part < 0").select("a", "at_a", "b", "at_b")
-    pairs = pairs.union(spark.createDataFrame(across, "a long, at_a long, b long, at_b long"))
-    low = F.col("a") < F.col("b")
-    by_docs = (
-        pairs.select(
-            F.least("a", "b").alias("a"),
-            F.greatest("a", "b").alias("b"),
-            F.when(low, F.col("at_a")).otherwise(F.col("at_b")).alias("at_a"),
-            F.when(low, F.col("at_b")).otherwise(F.col("at_a")).alias("at_b"),
-        )
-        .groupBy("a", "b")
-        .agg(F.collect_set(F.struct("at_a", "at_b")).alias("places"))  # at most the words of one text
-    )
-    matched = by_docs.join(docs.toDF("a", "text_a"), "a").join(docs.toDF("b", "text_b"), "b")
-    runs = matched.mapInArrow(
-        _extend, "doc_id long, first_word long, end_word long, start long, end long, other long"
+    anchored = saved(docs.mapInArrow(_anchored, "doc_id long, place long, after long"), "anchors")
+    shared = anchored.join(_in_several(anchored, "after").select("after"), "after")
+    places = shared.groupBy("doc_id").agg(F.collect_set("place").alias("places"))  # at most the words of one text
+    schema = "doc_id long, first_word long, start long, end long, words long"
+    windows = saved(docs.join(places, "doc_id").mapInArrow(_windows, schema), "windows")
+    repeated = windows.join(_in_several(windows, "words"), "words").select(
+        "doc_id",
+        "first_word",
+        "start",
+        "end",
+        F.when(F.col("doc_id") == F.col("least"), F.col("greatest")).otherwise(F.col("least")).alias("other"),
     )
-    ordered = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reached = F.max("end_word").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = runs.distinct().withColumn("opens", F.when(F.col("first_word") <= reached, 0).otherwise(1))
+    ordered = Window.partitionBy("doc_id").orderBy("first_word")
+    apart = F.col("first_word") - F.lag("first_word").over(ordered) > MIN_WORDS
     return (
-        marked.withColumn("passage", F.sum("opens").over(ordered))
+        repeated.withColumn("opens", F.when(apart, 1).otherwise(0))
+        .withColumn("passage", F.sum("opens").over(ordered))
         .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            (F.max("end_word") - F.min("first_word")).alias("n_words"),
+            (F.max("first_word") + MIN_WORDS - F.min("first_word")).alias("n_words"),
             F.min("other").alias("other_doc"),
         )
         .drop("passage")
