@@ -96,7 +96,8 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     taken = [(a, b) for a, _, b in found]
     for m in CONTEXT.finditer(text):
-        if guesses(m[2]) >= min_guesses and not any(a < m.end() and m.start() < b for a, b in taken):
+        # A pattern may stop inside the value; only one that holds all of it makes this span needless.
+        if guesses(m[2]) >= min_guesses and not any(a <= m.start(2) and m.end() <= b for a, b in taken):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
