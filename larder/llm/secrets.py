@@ -25,9 +25,10 @@ _KEY = r"(password|passwd|secret|token|api_?key)"
 ASSIGN = re.compile(_KEY + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Words that announce a credential; their values may hold any visible character.
+#: Words that announce a credential, also after an underscore as in DB_PASSWORD; their values
+#: may hold any visible character.
 CONTEXT = re.compile(
-    r"\b(password|passwd|passphrase|pwd|pass|pin|secret|token|api_?key|credentials?|login|auth)"
+    r"(?<![A-Za-z0-9])(password|passwd|passphrase|pwd|pass|pin|secret|token|api_?key|credentials?|login|auth)"
     r"""["']?\x20*[:=]\x20*["']?([^\s"'<>,;]+)""",
     re.I | re.A,
 )
