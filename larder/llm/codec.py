@@ -23,7 +23,7 @@ BLOCK = 4096
 GROUP_BLOCKS = 4096
 SLOTS = 2048  # remembered successors per block and order
 WHOLE = 1 << 24  # the interval in parts
-SCALE = 1 << 16  # the order-0 share in parts
+SCALE_BITS = 16, 20  # the order-0 share in parts: 2**16, more for groups of many different ids
 RATE = 5  # weights move by 1/32 of the error
 MAX_WEIGHT = 65_000 * 120  # per order, so that order 0 keeps a sixteenth
 _U = np.uint64
@@ -31,10 +31,10 @@ _32 = _U(32)
 _LOW = _U(0xFFFFFFFF)
 
 
-def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Counts scaled to sum to ``SCALE``, none of them zero."""
-    share = np.maximum(1, counts * (SCALE - len(counts)) // counts.sum())
-    share[np.argmax(share)] += SCALE - share.sum()
+def _frequencies(counts: np.ndarray, scale: int) -> np.ndarray:
+    """Counts scaled to sum to ``scale``, none of them zero."""
+    share = np.maximum(1, counts * (scale - len(counts)) // counts.sum())
+    share[np.argmax(share)] += scale - share.sum()
     return share
 
 
@@ -85,14 +85,15 @@ class _Lanes:
 
 
 def encode_group(ids: np.ndarray) -> bytes:
-    """One group: at most ``GROUP_BLOCKS`` blocks of ids below 2**31."""
+    """One group: at most ``GROUP_BLOCKS`` blocks of ids below 2**31, of up to 524,288 different ones."""
     n = -(-len(ids) // BLOCK)
     counts = np.bincount(ids)
     known = np.flatnonzero(counts)
     counts = counts[known]
-    if len(known) > SCALE // 2:
-        raise ValueError("a group may hold at most 32,768 different ids; write smaller groups")
-    share = _frequencies(counts)
+    bits = max(SCALE_BITS[0], (2 * len(known) - 1).bit_length())  # at least two parts an id
+    if bits > SCALE_BITS[1]:
+        raise ValueError("a group may hold at most 524,288 different ids")
+    share = _frequencies(counts, 1 << bits)
     ends = np.concatenate(([0], np.cumsum(share)))
     code_of = np.zeros(int(known[-1]) + 1, np.int32)
     code_of[known] = np.arange(len(known))
@@ -104,9 +105,9 @@ def encode_group(ids: np.ndarray) -> bytes:
     for now in steps[: min(BLOCK, len(ids))]:
         id2, id1, part2, part1 = guess = lanes.predict()
         rest = WHOLE - part2 - part1
-        low = rest * ends[now] >> 16  # ends are 64 bits wide
+        low = rest * ends[now] >> bits  # ends are 64 bits wide
         begin = part2 + part1 + low
-        size = (rest * ends[now + 1] >> 16) - low
+        size = (rest * ends[now + 1] >> bits) - low
         hit2, hit1 = (id2 == now) & (part2 > 0), (id1 == now) & (part1 > 0)
         begin = np.where(hit2, 0, np.where(hit1, part2, begin))
         size = np.where(hit2, part2, np.where(hit1, part1, size))
@@ -144,6 +145,7 @@ def decode_group(data: bytes, block: int | None = None) -> np.ndarray:
     words = np.append(words, np.zeros(2, np.uint32)).astype(_U)
     ends = np.concatenate(([0], np.cumsum(share.astype(np.int64))))
     slot_id = np.repeat(np.arange(n_known, dtype=np.int32), share)
+    bits = len(slot_id).bit_length() - 1
     lanes = _Lanes(n)
     code = words[read] << _32 | words[read + 1]
     read += 2
@@ -153,9 +155,9 @@ def decode_group(data: bytes, block: int | None = None) -> np.ndarray:
         slot = np.minimum((code - lanes.low) // (lanes.range >> _U(24)), _U(WHOLE - 1)).astype(np.int64)
         both = part2 + part1
         rest, inner = WHOLE - both, np.maximum(slot - both, 0)
-        now = slot_id[np.minimum(((inner + 1 << 16) - 1) // rest, SCALE - 1)]
-        low = rest * ends[now] >> 16
-        begin, size = both + low, (rest * ends[now + 1] >> 16) - low
+        now = slot_id[np.minimum(((inner + 1 << bits) - 1) // rest, len(slot_id) - 1)]
+        low = rest * ends[now] >> bits
+        begin, size = both + low, (rest * ends[now + 1] >> bits) - low
         hit2, hit1 = slot < part2, (slot >= part2) & (slot < both)
         now = np.where(hit2, id2, np.where(hit1, id1, now))
         begin = np.where(hit2, 0, np.where(hit1, part2, begin))
