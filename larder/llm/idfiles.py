@@ -2,6 +2,7 @@
 
 ``write_ids`` sorts documents by doc_id over the cluster and writes one file per range:
 groups of coded ids, then the documents' ids and lengths, then where everything lies.
+Documents without a doc_id come first; their lengths are stored as negative numbers.
 ``read_ids`` reads the files back, each in one task and one group at a time.
 """
 
@@ -48,8 +49,9 @@ def write_ids(docs: DataFrame, vocabulary: str, end_id: int, folder: str) -> Dat
             ids, bounds = encoder(vocabulary).encode(batch.column("text"), end_id)
             waiting.append(ids)
             held += len(ids)
-            docs_in.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
-            lengths.append(np.diff(bounds))
+            names = batch.column("doc_id")
+            docs_in.append(names.fill_null(0).to_numpy())
+            lengths.append(np.diff(bounds) * np.where(names.is_null().to_numpy(zero_copy_only=False), -1, 1))
             flush(GROUP_IDS)
         if out is None:
             return
@@ -60,12 +62,13 @@ def write_ids(docs: DataFrame, vocabulary: str, end_id: int, folder: str) -> Dat
         )
         out.write(table + struct.pack(_END, len(table), len(doc_ids), b"IDSF"))
         out.close()
+        first = int(doc_ids[0]) if sizes[0] > 0 else None
         yield pa.record_batch(
-            [pa.array([path]), pa.array([int(doc_ids[0])]), pa.array([len(doc_ids)]), pa.array([int(sizes.sum())])],
+            [pa.array([path]), pa.array([first], pa.int64()), pa.array([len(doc_ids)]), pa.array([int(np.abs(sizes).sum())])],
             names=["file", "first_doc", "n_docs", "n_ids"],
         )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     return saved(ordered.mapInArrow(write, "file string, first_doc long, n_docs long, n_ids long"), "id-files")
@@ -79,6 +82,7 @@ def _read_file(path: str, start: int) -> Iterator[pa.RecordBatch]:
             raise ValueError(f"not a complete file of token ids: {path}")
         table = np.frombuffer(zlib.decompress(f.read_at(size, end - size)), "<i8")
         doc_ids, lengths, groups = np.split(table, [n, 2 * n])
+        unnamed, lengths = lengths < 0, np.abs(lengths)
         bounds = np.concatenate(([0], np.cumsum(lengths)))
         offset = seen = first = 0
         rest = np.zeros(0, np.uint32)
@@ -91,7 +95,7 @@ def _read_file(path: str, start: int) -> Iterator[pa.RecordBatch]:
             sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.record_batch(
                 [
-                    pa.array(doc_ids[first:done]),
+                    pa.array(doc_ids[first:done], mask=unnamed[first:done]),
                     pa.array(start + bounds[first:done]),
                     pa.array(lengths[first:done]),
                     pa.array(sums, pa.int64()),
@@ -113,7 +117,7 @@ def read_ids(spark: SparkSession, files: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 yield from _read_file(row["file"], row["start"])
 
-    listed = sorted(files.collect(), key=lambda r: r.first_doc)
+    listed = sorted(files.collect(), key=lambda r: (r.first_doc is not None, r.first_doc))
     starts = np.cumsum([0, *(r.n_ids for r in listed)]).tolist()
     rows = [(r.file, s) for r, s in zip(listed, starts)]
     tasks = spark.createDataFrame(rows, "file string, start long").repartition(max(1, len(rows)))

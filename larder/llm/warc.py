@@ -19,6 +19,7 @@ import hashlib
 import itertools
 import json
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -42,22 +43,22 @@ def url_key(url: Column) -> Column:
 
 
 def capture_key(url: Column, page_id: Column) -> Column:
-    """The index key of one capture: URL key, a blank, and the zero-padded page id."""
-    return F.concat(url_key(url), F.lit(" "), F.lpad(page_id.cast("string"), 20, "0"))
+    """The index key of one capture: URL key, a blank, and the zero-padded page id; ``-`` for a null id."""
+    return F.concat(url_key(url), F.lit(" "), F.coalesce(F.lpad(page_id.cast("string"), 20, "0"), F.lit("-")))
 
 
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    uri = re.sub(r"[\s\x00-\x1f]", lambda m: f"%{ord(m[0]):02X}", url) if url else f"urn:page:{page}"
+def _record(name: str, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+    uri = re.sub(r"[\s\x00-\x1f]", lambda m: f"%{ord(m[0]):02X}", url) if url else name
     http = f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: {len(payload)}{_CRLF * 2}"
     body = http.encode() + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page}>",
+        f"WARC-Record-ID: <{name}>",
         f"WARC-Target-URI: {uri}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Payload-Digest: sha1:{_digest(payload)}",
@@ -76,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per page; returns key, page_id, file, offset and size of each.
 
     Needs page_id, url and html; a null html is an empty payload.  Of pages with equal
-    payloads the smallest page_id is the response.
+    payloads the smallest page_id is the response; pages without an id keep their own payload.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     sums = saved(
@@ -99,7 +100,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 out = create(path)
             places = []
             for row in batch.to_pylist():
-                record = _record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"])
+                page = row["page_id"]
+                name = f"urn:page:{page}" if page is not None else uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{at}").urn
+                record = _record(name, row["url"], row["html"].encode(), row["refers_to"])
                 out.write(record)
                 places.append((at, len(record)))
                 at += len(record)
@@ -147,10 +150,10 @@ def build_index(captures: DataFrame, folder: str) -> DataFrame:
 
 
 def _find(wanted: Iterator[str], files: list[tuple[str, str]]) -> Iterator[tuple[str, str, int, int]]:
-    """Locations of the wanted keys; ascending keys read each directory and block once."""
+    """Locations of all captures of the wanted keys; ascending keys read each directory and block once."""
     starts = [k for k, _ in files]
     opened = block_at = None
-    for key in wanted:
+    for key, _ in itertools.groupby(wanted):
         place = bisect.bisect_right(starts, key) - 1
         if place < 0:
             continue
@@ -160,20 +163,21 @@ def _find(wanted: Iterator[str], files: list[tuple[str, str]]) -> Iterator[tuple
                 size = int.from_bytes(f.read_at(8, end), "little")
                 directory = json.loads(zlib.decompress(f.read_at(size, end - size)))
             firsts, opened, block_at = [d[0] for d in directory], place, None
-        at = bisect.bisect_right(firsts, key) - 1
-        if at != block_at:
-            with reopen(files[place][1]) as f:
-                text = zlib.decompress(f.read_at(directory[at][2], directory[at][1]))
-            lines = [json.loads(x) for x in text.splitlines()]
-            keys, block_at = [x[0] for x in lines], at
-        i = bisect.bisect_left(keys, key)
-        if i < len(keys) and keys[i] == key:
-            yield tuple(lines[i])
+        # Captures with one key may begin at the end of a block and fill the next ones.
+        for at in range(max(0, bisect.bisect_left(firsts, key) - 1), bisect.bisect_right(firsts, key)):
+            if at != block_at:
+                with reopen(files[place][1]) as f:
+                    text = zlib.decompress(f.read_at(directory[at][2], directory[at][1]))
+                lines = [json.loads(x) for x in text.splitlines()]
+                keys, block_at = [x[0] for x in lines], at
+            for line in lines[bisect.bisect_left(keys, key) : bisect.bisect_right(keys, key)]:
+                yield tuple(line)
 
 
 def find_captures(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """key, file, offset and size of every wanted key (see ``capture_key``) that was captured.
+    """key, file, offset and size of every capture with a wanted key (see ``capture_key``).
 
+    Pages without an id share a key where their URLs are equal; each is found once.
     Tasks hold the first keys of the index files, one per range of keys.
     """
     files = sorted((r.first_key, r.file) for r in index.collect())
@@ -194,7 +198,7 @@ def _parse(record: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split(_CRLF)[1:])
     http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
+    number = lambda name: int(page[1]) if (page := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     if fields["WARC-Type"] == "response" and _digest(payload) != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} is damaged")
     return {
