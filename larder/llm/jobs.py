@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import classes, idfiles, leaks, near, packing, passages, quality, secrets, warc
+from larder.llm import classes, idfiles, leaks, lines, near, packing, passages, quality, secrets, warc
 from larder.llm.tokens import vocabulary_file
 from larder.session import run_folder
 from larder.sources.tables import read_source
@@ -69,3 +69,9 @@ def class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stretch of 50 or more words of a document that also stands in another one."""
     return passages.repeated_passages(read_source(spark, source_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's lines, how many of them ten documents or more hold, and a digest of the rest."""
+    kept = lines.drop_common_lines(read_source(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
