@@ -106,14 +106,14 @@ class LineRuns:
 def drop_lines(docs: DataFrame, hashes: DataFrame, common: DataFrame) -> DataFrame:
     """doc_id, text without its common lines, n_lines (before) and n_dropped.
 
-    The places of common lines are found by hash alone and then joined to the texts, which
-    move only if those places are too many to be sent to every task.
+    The places of common lines are found by hash alone, and only then joined to the texts,
+    which move once.
     """
     places = hashes.select("doc_id", F.posexplode("lines").alias("place", "line")).dropna(subset=["line"])
     found = places.join(common, "line", "left_semi").groupBy("doc_id")
     dropped = saved(found.agg(F.collect_set("place").alias("dropped")), "common-lines").withColumnRenamed("doc_id", "id")
     split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    both = split.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    both = split.join(dropped.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", "lines", F.size("lines").alias("n_lines"), "dropped"
     )
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), F.col("dropped"))
