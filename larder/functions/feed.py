@@ -24,7 +24,7 @@ def parsed_items(body: Column | str) -> Column:
     """The body's array of items, or NULL when the body is not one complete array."""
     b = F.col(body) if isinstance(body, str) else body
     parts = F.from_json(F.concat(F.lit("["), b, F.lit(',"end"]')), "array<string>", STRICT)
-    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end") & F.ltrim(b).startswith("[")
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end") & b.rlike(r"^\s*\[")
     items = F.from_json(F.when(whole, F.get(parts, F.lit(0))), "array<string>", STRICT)
     return F.transform(items, lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import feed
@@ -93,6 +93,11 @@ def checked_calls(payloads: DataFrame) -> DataFrame:
     )
 
 
+def stock_day(text: Column) -> Column:
+    """The day an item names, or NULL when it is not an ISO day."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text))
+
+
 def feed_items(calls: DataFrame) -> DataFrame:
     """Every usable item of accepted calls, repeats included, with the call's columns."""
     accepted = checked_calls(calls).filter(F.col("reason").isNull())
@@ -102,7 +107,7 @@ def feed_items(calls: DataFrame) -> DataFrame:
             "fetch_id",
             "feed_date",
             F.col("item.product_id").alias("product_id"),
-            F.when(F.col("item.date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("item.date")).alias("stock_date"),
+            stock_day(F.col("item.date")).alias("stock_date"),
         )
         .filter(F.col("product_id").isNotNull() & F.col("stock_date").isNotNull())
     )

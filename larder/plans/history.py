@@ -78,7 +78,8 @@ def merge_history(
 
     Versions present in the snapshot stay or become current (valid_from = the day
     they first appear); current versions absent from it are closed with
-    valid_to = the day.  Closed versions are kept as they are.
+    valid_to = the day.  Closed versions are kept as they are.  Days are merged in order:
+    one before the latest change on record was merged already, and changes nothing.
     """
     cols = snapshot.columns
     day = F.to_date(F.lit(load_date))
@@ -91,6 +92,9 @@ def merge_history(
         ]
     )
     stored = _stored(spark, path, schema)
+    latest = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    if latest and str(latest) > load_date:
+        return stored
     closed = stored.filter(~F.col("is_current"))
     current = stored.filter(F.col("is_current")).select(
         *cols, "valid_from", F.lit(1).alias("in_h"), F.lit(0).alias("in_s")

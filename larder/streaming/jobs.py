@@ -35,7 +35,8 @@ STORE_DAY_SCHEMA = T.StructType(
 )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to ``handler``: what is there now, or on and on."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -51,7 +52,7 @@ def start_orders_to_silver(
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, batch_id, silver, ORDER_SCHEMA, "order_date").unpersist()
 
-    return _start(stream, handle, checkpoint, once)
+    return start_batches(stream, handle, checkpoint, once)
 
 
 def read_orders_silver(spark: SparkSession, silver: str) -> DataFrame:
@@ -76,7 +77,7 @@ def start_out_of_stock_fact(
         )
         append_new(pairs, batch_id, fact, FACT_SCHEMA, "time_id").unpersist()
 
-    return _start(stream, handle, checkpoint, once)
+    return start_batches(stream, handle, checkpoint, once)
 
 
 def read_out_of_stock_fact(spark: SparkSession, fact: str) -> DataFrame:
@@ -103,7 +104,7 @@ def start_daily_store_quantity(
         write_batch(delta, batch_id, deltas, [])
         fresh.unpersist()
 
-    return _start(stream, handle, checkpoint, once)
+    return start_batches(stream, handle, checkpoint, once)
 
 
 def read_daily_store_quantity(spark: SparkSession, deltas: str) -> DataFrame:

@@ -81,6 +81,7 @@ def test_feed_bodies_are_whole_arrays_and_days_are_iso(spark):
     bodies = {
         '[{"product_id": 1, "date": "2024-01-01"}]': [(1, "2024-01-01")],
         ' [ ]\n': [],
+        '\r\n\t[\n{"product_id": 5, "date": "2024-01-01"}\n]\n': [(5, "2024-01-01")],
         '[{"product_id": 2, "date": "2024-01-01"}, 7]': [(2, "2024-01-01")],
         '[]} junk': None,
         '[{"product_id": 3, "date": "2024-01-01"}]} tail': None,

@@ -68,3 +68,14 @@ def test_history_merge_that_stops_loses_nothing(spark, scratch):
     os.remove(f"{path}/version=3/_SUCCESS")
     with pytest.raises(FileNotFoundError):
         history.merge_history(spark, path, day([(1, "Ann")]), "2024-01-03")
+
+
+def test_an_earlier_day_merged_again_changes_nothing(spark, scratch):
+    path = f"{scratch}/history"
+    days = {"2024-01-01": [(1, "Ann"), (2, "Bo")], "2024-01-02": [(1, "Anne"), (3, "Cy")]}
+    for day, rows in days.items():
+        merged = history.merge_history(spark, path, spark.createDataFrame(rows, "client_id long, fullname string"), day)
+    before = sorted(map(str, merged.collect()))
+    for day, rows in days.items():
+        again = history.merge_history(spark, path, spark.createDataFrame(rows, "client_id long, fullname string"), day)
+        assert sorted(map(str, again.collect())) == before
