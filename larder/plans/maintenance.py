@@ -106,22 +106,6 @@ def erase_clients(spark: SparkSession, lake: str, warehouse: FolderWarehouse, id
     return spark.createDataFrame(result, "layer string, table_name string, rows long, erased long")
 
 
-ERASE_CLIENTS_SQL = """
-WITH kinds AS (
-    SELECT 'bronze' AS layer, 'shoppers' AS table_name, client_id FROM shoppers
-    UNION ALL SELECT 'silver', 'shoppers', client_id FROM (SELECT DISTINCT * FROM shoppers)
-    UNION ALL SELECT 'warehouse', 'dim_clients', client_id FROM (SELECT DISTINCT * FROM shoppers)
-    UNION ALL SELECT 'bronze', 'order_lines', client_id FROM order_lines
-    UNION ALL SELECT 'silver', 'order_lines', client_id FROM (SELECT DISTINCT * FROM order_lines)
-    UNION ALL SELECT 'warehouse', 'orders_fact', client_id FROM (SELECT DISTINCT * FROM order_lines))
-SELECT layer, table_name,
-       count(*) FILTER (WHERE table_name IN ('order_lines', 'orders_fact')
-                        OR client_id IS NULL OR client_id % 97 <> 0) AS rows,
-       count(*) FILTER (WHERE client_id % 97 = 0) AS erased
-FROM kinds GROUP BY 1, 2
-"""
-
-
 # ---------------------------------------------------------------- repair of a copy
 
 RANGES = 64  # parts of a day that have a digest of their own
@@ -189,11 +173,3 @@ def repair_copy(spark: SparkSession, source: DataFrame, copy: Dataset) -> DataFr
         rewrite.replace(right, copy)
         rewrite.clear_partitions(spark, copy, [r[0] for r in gone])
     return report
-
-
-REPAIR_COPY_SQL = """
-SELECT order_date, count(*) FILTER (WHERE order_id % 7 = 0 OR (order_id % 7 = 1 AND quantity IS NOT NULL)) AS missing,
-       count(*) FILTER (WHERE order_id % 7 = 2 OR (order_id % 7 = 1 AND quantity IS NOT NULL)) AS surplus
-FROM order_lines WHERE order_date IS NULL OR day(order_date) = 13
-GROUP BY 1 HAVING missing + surplus > 0
-"""
