@@ -38,14 +38,29 @@ def vectors(rng, n: int) -> np.ndarray:
     return near * rng.choice([0.01, 1, 1, 5], (n, 1))
 
 
-@pytest.mark.parametrize("bucket", [16, 4096])
-def test_equals_all_inner_products(spark, monkeypatch, bucket):
-    monkeypatch.setattr(negatives, "BUCKET", bucket)
+def test_equals_all_inner_products(spark):
     rng = np.random.default_rng(5)
     rows = [(i, int(rng.integers(0, 3)), v.tolist()) for i, v in enumerate(vectors(rng, 900))]
     assert found(spark, rows, 20) == expected(rows, lambda i: i % 20 == 0)
 
 
+@pytest.mark.parametrize("size", [1, 40, 300])
+def test_buckets_of_any_size_give_the_best_rows(size):
+    rng = np.random.default_rng(6)
+    v = np.floor(256 * vectors(rng, 600))
+    length, ids = np.sqrt((v**2).sum(axis=1)), np.arange(600)
+    order, asked = np.argsort(-length), np.arange(0, 600, 50)
+    low, high = np.repeat(-np.inf, 12), (v[asked] ** 2).sum(axis=1) * 0.9
+    search = negatives.Search(negatives.Queries(asked, asked, asked % 3, v[asked], low, high), False, 5)
+    for at in range(0, 600, size):
+        part = np.sort(order[at : at + size])
+        search.add(negatives.Bucket(ids[part], part % 3, v[part], length[part]))
+    for i, a in enumerate(asked):
+        score = v @ v[a]
+        fits = [j for j in np.lexsort((ids, -score)) if j % 3 != a % 3 and score[j] <= high[i]]
+        assert search.id[i].tolist() == fits[:5]
+
+
 def test_ranges_leave_few_rows_to_compare():
     rng = np.random.default_rng(1)
     v = rng.normal(size=(40, 12))[np.arange(4000) % 40] + rng.normal(size=(4000, 12)) * 0.01
