@@ -101,7 +101,8 @@ def bronze_to_silver_job(
     from inference over the values).  With a schema, malformed lines -- too few or
     too many fields, or a value that does not convert -- fail the rule
     ``well_formed`` instead of failing the job.  Rows failing a rule go to the
-    quarantine layer with every failed rule and only passing rows reach silver.
+    quarantine layer with every failed rule, malformed ones also with their raw line, and
+    only passing rows reach silver.
     Exact repeated rows are removed last.
     """
     schema = schema if schema is not None else SOURCE_SCHEMAS.get(table)
@@ -117,20 +118,17 @@ def bronze_to_silver_job(
             dedup_rows(raw),
             lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
         )
-    # Both outputs come from one parse of the bronze files.
-    tagged = with_reasons(raw, rules).persist()
-    try:
-        snapshots.snapshot_write(
-            dedup_rows(tagged.filter(F.col("reasons") != "")),
-            quarantine_root(lake), table, load_date,
-        )
-        accepted = tagged.filter(F.col("reasons") == "").drop("reasons", csv_snapshot.MALFORMED)
-        return write_counted(
-            dedup_rows(accepted),
-            lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
-        )
-    finally:
-        tagged.unpersist()
+    # Each output parses the bronze files anew, which is less work than to keep a copy of them.
+    tagged = with_reasons(raw, rules)
+    snapshots.snapshot_write(
+        dedup_rows(tagged.filter(F.col("reasons") != "")),
+        quarantine_root(lake), table, load_date,
+    )
+    accepted = tagged.filter(F.col("reasons") == "").drop("reasons", csv_snapshot.MALFORMED, csv_snapshot.RAW)
+    return write_counted(
+        dedup_rows(accepted),
+        lambda d: snapshots.snapshot_write(d, silver_root(lake), table, load_date),
+    )
 
 
 def read_silver(spark: SparkSession, lake: str, table: str, load_date) -> DataFrame:
@@ -223,17 +221,16 @@ def quarantine_orders_job(
     spark: SparkSession, lines: DataFrame, products: DataFrame, lake: str, load_date
 ) -> tuple[str, str]:
     """Write accepted order lines to silver and failing ones to quarantine with reasons."""
-    tagged = tag_orders(lines, products).persist()
-    try:
-        accepted = snapshots.snapshot_write(
-            tagged.filter(F.col("reasons") == "").drop("reasons"),
-            silver_root(lake), "order_lines", load_date,
-        )
-        rejected = snapshots.snapshot_write(
-            tagged.filter(F.col("reasons") != ""), quarantine_root(lake), "order_lines", load_date
-        )
-    finally:
-        tagged.unpersist()
+    path = f"{run_folder(spark, 'tagged')}/order_lines"
+    tag_orders(lines, products).write.parquet(path)
+    tagged = spark.read.parquet(path)
+    accepted = snapshots.snapshot_write(
+        tagged.filter(F.col("reasons") == "").drop("reasons"),
+        silver_root(lake), "order_lines", load_date,
+    )
+    rejected = snapshots.snapshot_write(
+        tagged.filter(F.col("reasons") != ""), quarantine_root(lake), "order_lines", load_date
+    )
     return accepted, rejected
 
 

@@ -75,16 +75,19 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MALFORMED = "_malformed"
+RAW = "_raw"
 _CORRUPT = "_corrupt_record"
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot with a declared schema, marking malformed rows instead of failing.
 
-    Returns the declared columns plus ``_malformed``: NULL for a good row, else why
-    it is malformed -- ``field_count`` for a line with too few or too many fields,
-    or ``bad_<column>`` for a value that does not convert to its declared type.
+    Returns the declared columns plus two that are NULL for a good row.  ``_malformed`` says
+    why a row is malformed -- ``field_count`` for a line with too few or too many fields,
+    or ``bad_<column>`` for a value that does not convert to its declared type -- and
+    ``_raw`` holds its line as CSV text, with the values that did not convert.
     Fields are parsed as text in the header's order, so columns still match by
     name, and converted with ``try_cast``.
     """
@@ -111,7 +114,9 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> Da
     reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("field_count")).otherwise(
         F.nullif(F.concat_ws(",", *failures), F.lit(""))
     )
-    return raw.select(*typed, reason.alias(MALFORMED))
+    fields = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in header]), {"quote": '"', "escape": '"', **UNTRIMMED})
+    line = F.when(reason.isNotNull(), F.coalesce(F.col(_CORRUPT), fields))
+    return raw.select(*typed, reason.alias(MALFORMED), line.alias(RAW))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

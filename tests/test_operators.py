@@ -321,3 +321,4 @@ def test_malformed_bronze_lines_are_quarantined(spark, scratch):
         3: ("field_count", "well_formed"),
         4: ("bad_location_area_id", "well_formed"),
     }
+    assert {r.store_id: r._raw for r in bad.collect()} == {2: "2,11", 3: "3,12,2,9", 4: "4,x,1"}
