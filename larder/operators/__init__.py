@@ -1 +1 @@
-"""Reusable DataFrame operators: dedup, size-checked lookups, rules, conformance, graphs."""
+"""Reusable DataFrame operators: dedup, lookups, rules, conformance, graphs."""
