@@ -1,16 +1,20 @@
 """Quality rules whose cutoffs are chosen on labelled texts with a bounded error.
 
-A rule scores a text, in whole thousandths, by one sign of junk (symbols, repeated
-lines, repeated word triples, capitals, exclamation marks).  For each language and
-rule, the labelled good texts fix how low its cutoff may go: with n good texts, at
-most k of them may lie above the cutoff, where k is the largest number for which a
-binomial count with rate ``max_false_rejection / rules`` stays at or below k with
-probability ``(1 - confidence) / (rules * strata)``.  With the stated confidence no
-stratum then loses more than ``max_false_rejection`` of its good texts.  Among the
+Each rule scores one sign of junk (symbols, repeated lines, repeated word triples,
+capitals, exclamation marks) in whole thousandths.  ``junk`` puts them on one scale: the
+highest score in hundredths of the rule's customary limit.  Lowering one cutoff on it
+tightens all rules together, along an order fixed before any label is seen.
+
+For each language the labelled good texts fix how low that cutoff may go: with n good
+texts, at most k of them may lie above it, where k is the largest number for which a
+binomial count with rate ``max_false_rejection`` stays at or below k with probability
+``(1 - confidence) / strata``.  As the cutoffs are tested in a fixed order, up to the
+first that fails, they need no further correction: with the stated confidence no stratum
+loses more than ``max_false_rejection`` of its good texts to all rules together.  Of the
 cutoffs allowed, the one that best parts bad from good labels is taken.
 
 Everything is a DataFrame expression.  Labels are counted per score before any
-ordering, so tables of at most 1,001 scores per rule and stratum are compared.
+ordering, so at most a few thousand scores per stratum are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +29,14 @@ from larder.llm.staging import saved
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-RULES = ("symbol_share", "repeated_line_share", "repeated_word_share", "capital_share", "exclamations_per_word")
+#: The share, in thousandths, from which filters of web text usually call a text junk.
+RULES = {
+    "symbol_share": 100,
+    "repeated_line_share": 300,
+    "repeated_word_share": 200,
+    "capital_share": 300,
+    "exclamations_per_word": 100,
+}
 #: A good text rejected weighs as much as so many bad texts kept.
 GOOD_WEIGHT = 5
 
@@ -39,7 +50,7 @@ def _thousandths(part: Column, whole: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, counts over the whole text, and one score column per rule.
+    """doc_id, lang, counts over the whole text, one score column per rule, and ``junk``.
 
     A null text counts as empty.  ``n_repeat_words`` counts the words that stand in a
     three-word window found at least twice in the text, the first one included.
@@ -88,7 +99,7 @@ def measure(docs: DataFrame) -> DataFrame:
         _count_of(F.col("text"), r"[^A-Z]+").alias("n_capitals"),
         _count_of(F.col("text"), r"[^!]+").alias("n_exclamations"),
     )
-    return counts.select(
+    scored = counts.select(
         "*",
         _thousandths(F.col("n_symbols"), F.col("word_chars")).alias("symbol_share"),
         _thousandths(F.col("n_dup_lines"), F.col("n_lines")).alias("repeated_line_share"),
@@ -100,6 +111,8 @@ def measure(docs: DataFrame) -> DataFrame:
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
         ).alias("base_failed"),
     )
+    shares = [F.floor(100 * F.col(rule) / limit) for rule, limit in RULES.items()]
+    return scored.withColumn("junk", F.greatest(*shares).cast("int"))
 
 
 def allowed_rejections(n: Column, rate: float, log_chance: Column) -> Column:
@@ -127,71 +140,55 @@ def allowed_rejections(n: Column, rate: float, log_chance: Column) -> Column:
 def cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05, confidence: float = 0.95
 ) -> DataFrame:
-    """stratum, rule, cutoff: texts scoring above the cutoff are rejected.
+    """stratum, cutoff: texts whose ``junk`` lies above the cutoff are rejected.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad); rows with another value, and
-    repeats of a doc_id that disagree with its best label, are left out.  A stratum
-    with too few good labels to bound a rule has no row for it, and the rule then
-    rejects nothing there.
+    ``labels`` has doc_id and quality (1 good, 0 bad); rows with another value are left
+    out, and repeats of a doc_id count once, with their best label.  A stratum with too
+    few good labels to bound any cutoff has no row, and only the fixed rules reject there.
     """
     best = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    scores = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("score")) for r in RULES]))
     by_score = (
         measured.filter(~F.col("base_failed"))
         .join(best, "doc_id")
-        .select(F.coalesce("lang", F.lit("")).alias("stratum"), "quality", scores.alias("s"))
-        .groupBy("stratum", "s.rule", "s.score")
-        .agg(
-            F.sum(F.col("quality")).alias("good"),
-            F.sum(1 - F.col("quality")).alias("bad"),
-        )
+        .groupBy(F.coalesce("lang", F.lit("")).alias("stratum"), "junk")
+        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     )
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("stratum")
+    above = group.orderBy(F.desc("junk")).rowsBetween(Window.unboundedPreceding, -1)
     tested = by_score.select(
         "stratum",
-        "rule",
-        "score",
+        "junk",
         F.sum("good").over(group).alias("n_good"),
         F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
         F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"),
     )
     strata = by_score.agg(F.count_distinct("stratum").alias("strata"))
-    log_chance = F.log((1 - confidence) / (len(RULES) * F.col("strata")))
+    log_chance = F.log((1 - confidence) / F.col("strata"))
     bounds = (
-        tested.groupBy("stratum", "rule")
+        tested.groupBy("stratum")
         .agg(F.max("n_good").alias("n"))
         .join(F.broadcast(strata))  # one row
-        .select(
-            "stratum",
-            "rule",
-            allowed_rejections(F.col("n"), max_false_rejection / len(RULES), log_chance).alias("k"),
-        )
+        .select("stratum", allowed_rejections(F.col("n"), max_false_rejection, log_chance).alias("k"))
     )
     gain = F.col("bad_above") - GOOD_WEIGHT * F.col("good_above")
     return (
-        tested.join(bounds, ["stratum", "rule"])
+        tested.join(bounds, "stratum")
         .filter(F.col("good_above") <= F.col("k"))
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("score", F.struct(gain.alias("g"), F.col("score"))).alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.max_by("junk", F.struct(gain.alias("g"), F.col("junk"))).alias("cutoff"))
     )
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """``measured`` with ``kept``: false for texts that fail the fixed rules or score above a cutoff.
+    """``measured`` with ``kept``: false for texts that fail the fixed rules or lie above their cutoff.
 
-    ``limits`` is the result of ``cutoffs``: at most one row per stratum and rule.
+    ``limits`` is the result of ``cutoffs``: at most one row per stratum.
     """
-    per_stratum = limits.groupBy("stratum").agg(
-        *[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in RULES]
-    )
-    passes = ~F.col("base_failed")
-    for r in RULES:
-        passes &= F.coalesce(F.col(r) <= F.col(f"max_{r}"), F.lit(True))
+    passes = ~F.col("base_failed") & F.coalesce(F.col("junk") <= F.col("cutoff"), F.lit(True))
     return (
-        measured.join(per_stratum, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left")
+        measured.join(limits, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left")
         .withColumn("kept", passes)
-        .drop("stratum", *[f"max_{r}" for r in RULES])
+        .drop("stratum", "cutoff")
     )
 
 
