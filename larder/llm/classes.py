@@ -1,15 +1,21 @@
 """Texts scored by a class-based n-gram model learned from the corpus.
 
 Each word belongs to a class, and a text's probability is the product, over its words, of
-the probability of the word's class after the class before it and of the word within its
-class.  Classes are found by exchange: every symbol moves to the class that raises the
-likelihood of all neighbouring pairs most, until moves stop paying.
-
-The ``FREQUENT`` most common words are symbols of their own; all others share a symbol by
-their last two bytes, so every word, seen or not, has a class.  Word counts are exact and
-cover the whole vocabulary.  The driver holds only symbol-by-class tables of fixed size.
-Word counts reach the texts by blocks of documents: each block asks for its distinct
-words, so neither texts nor vocabulary are ever broadcast.
+the probability of the word's class after the word before it and of the word within its
+class.  Classes are found by exchange in two steps:
+
+* The ``FREQUENT`` most common words, and groups of the others by their last two bytes,
+  move one by one to the class that raises the likelihood of all neighbouring pairs most,
+  until a round no longer pays.
+* Every other word of the training texts then takes the class that its own predecessors
+  make likeliest.  A word seen a few times leans on the words with its ending.
+
+As a predecessor, a rarer word stands for its ending's group, so that its successor can be
+scored without looking it up.  Words never seen in training have their ending's class.
+
+Word counts are exact and cover the whole vocabulary.  The driver holds only tables of
+symbols by classes, of fixed size.  Words reach the texts by blocks of documents: each
+block asks for its distinct words, so neither texts nor vocabulary are ever broadcast.
 """
 
 from __future__ import annotations
@@ -29,15 +35,18 @@ ENDINGS = 1024
 END = FREQUENT + ENDINGS  # the symbol of the text's end
 SYMBOLS = END + 1
 CLASSES = 64  # the end has one more of its own
-ROUNDS = 5
-BLOCK_BYTES = 24 << 20  # text of a block of documents
+LEAST_GAIN = 1e-4  # of the likelihood; a round that gains less is the last
+ENDING_WEIGHT = 4.0  # neighbours that a word borrows from its ending
+NO_CONTEXT = CLASSES + 1  # stands for the predecessors of words whose class is settled
+BLOCK_BYTES = 16 << 20  # text of a block of documents
 END_HASH = -1
 
 
 def _endings(words: Words) -> np.ndarray:
-    last = words.data[words.end - 1].astype(np.uint64)
-    before = words.data[np.maximum(words.end - 2, words.start)].astype(np.uint64)
-    return (mix(last * np.uint64(256) + before) % np.uint64(ENDINGS)).astype(np.int64) + FREQUENT
+    """The symbol of each word's last two bytes, A-Z lower-cased."""
+    last = words.data[np.stack([np.maximum(words.end - 2, words.start), words.end - 1])].astype(np.uint64)
+    last += np.uint64(32) * ((last >= 65) & (last <= 90))
+    return (mix(last[1] * np.uint64(256) + last[0]) % np.uint64(ENDINGS)).astype(np.int64) + FREQUENT
 
 
 def _hashes(words: Words) -> np.ndarray:
@@ -88,6 +97,68 @@ def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
+def count_contexts(docs: DataFrame, frequent: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """word (hash), symbol, and contexts: how often a word of each class stands before it.
+
+    Frequent words have one context, ``NO_CONTEXT``, with their count.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 24):
+            words = scan(batch.column("text"))
+            hashes = _hashes(words)
+            own = symbols_of(hashes, _endings(words), frequent)
+            before = np.full(len(own), END)
+            before[1:] = own[:-1]
+            before[words.first[:-1][np.diff(words.first) > 0]] = END
+            cell = np.where(own < FREQUENT, NO_CONTEXT, classes[before])
+            order = np.lexsort((cell, hashes))
+            h, c = hashes[order], cell[order]
+            new = np.append(True, (h[1:] != h[:-1]) | (c[1:] != c[:-1])) if len(h) else np.zeros(0, bool)
+            at = np.flatnonzero(new)
+            yield pa.record_batch(
+                [
+                    pa.array(h[at]),
+                    pa.array(own[order[at]].astype(np.int32)),
+                    pa.array(c[at].astype(np.int32)),
+                    pa.array(np.diff(np.append(at, len(h)))),
+                ],
+                names=["word", "symbol", "cell", "n"],
+            )
+
+    parts = docs.select("text").mapInArrow(count, "word long, symbol int, cell int, n long").repartition("word")
+    cells = parts.groupBy("word", "symbol", "cell").agg(F.sum("n").alias("n"))
+    return cells.groupBy("word", "symbol").agg(F.collect_list(F.struct("cell", "n")).alias("contexts"))
+
+
+def choose_classes(contexts: DataFrame, classes: np.ndarray, before: np.ndarray) -> DataFrame:
+    """``contexts`` with n, each word's count, and class, the one its predecessors make likeliest."""
+    table = _class_table(before, classes)
+    fit = (np.log(table + 0.5) - np.log(table.sum(0) + 0.5 * len(table)))[:, :CLASSES]  # of a predecessor, in each class
+    usual = ENDING_WEIGHT * before / np.maximum(before.sum(1, keepdims=True), 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbol, lists = batch.column("symbol").to_numpy(), batch.column("contexts")
+            cell, n = (x.to_numpy() for x in lists.flatten().flatten())
+            row = np.repeat(np.arange(len(symbol)), lists.value_lengths().to_numpy())
+            seen = np.bincount(row * (NO_CONTEXT + 1) + cell, n, len(symbol) * (NO_CONTEXT + 1))
+            seen = seen.reshape(len(symbol), NO_CONTEXT + 1)
+            best = np.argmax((seen[:, :NO_CONTEXT] + usual[symbol]) @ fit, axis=1)
+            own = np.where(symbol < FREQUENT, classes[symbol], best).astype(np.int32)
+            columns = [batch.column("word"), lists, pa.array(seen.sum(1).astype(np.int64)), pa.array(own)]
+            yield pa.record_batch(columns, names=["word", "contexts", "n", "class"])
+
+    return contexts.mapInArrow(choose, "word long, contexts array<struct<cell: int, n: long>>, n long, class int")
+
+
+def _class_table(before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """[class, class after it] counts from the predecessors of each symbol."""
+    table = np.zeros((CLASSES + 1, CLASSES + 1))
+    np.add.at(table, classes, before)
+    return table.T
+
+
 def _neighbour_classes(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """[symbol, class] counts of the classes that follow, and that precede, each symbol."""
 
@@ -138,19 +209,17 @@ def _likelihood(table: np.ndarray) -> float:
 
 
 def learn_classes(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each symbol, and [class, class] counts of neighbours."""
+    """The class of each symbol, and [symbol, class] counts of what stands before it."""
     classes = np.arange(SYMBOLS) % CLASSES
     classes[END] = CLASSES
     best = None
-    for _ in range(ROUNDS + 1):
+    while True:
         after, before = _neighbour_classes(pairs, classes)
-        table = np.zeros((CLASSES + 1, CLASSES + 1))
-        np.add.at(table, classes, after)
-        if best is not None and _likelihood(table) <= best[0]:
-            break
-        best = _likelihood(table), classes, table
+        now = _likelihood(_class_table(before, classes))
+        if best is not None and now - best[0] <= LEAST_GAIN * abs(best[0]):
+            return best[1], best[2]
+        best = now, classes, before
         classes = exchange(after, before, classes)
-    return best[1], best[2]
 
 
 def _transitions(table: np.ndarray, weight: float = 5.0) -> np.ndarray:
@@ -170,57 +239,54 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("held_out", held_out)
     train = docs.filter(~F.col("held_out"))
-    counts = saved(count_words(train), "word-counts")
-    top = counts.filter("word >= 0").orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").collect()
+    top = count_words(train).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").collect()
     frequent = np.sort(np.array([r.word for r in top], np.int64))
-    classes, table = learn_classes(saved(count_pairs(train, frequent), "symbol-pairs"))
-
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, ending, n = (c.to_numpy() for c in batch.columns)
-            own = classes[symbols_of(word, ending, frequent)]
-            tokens, kinds = np.bincount(own, n, CLASSES + 1), np.bincount(own, minlength=CLASSES + 1)
-            yield pa.record_batch(
-                [pa.array(np.arange(CLASSES + 1)), pa.array(tokens.astype(np.int64)), pa.array(kinds)],
-                names=["class", "tokens", "kinds"],
-            )
-
-    totals = counts.mapInArrow(by_class, "class long, tokens long, kinds long").groupBy("class")
-    tokens, kinds = np.zeros((2, CLASSES + 1))
-    for r in totals.agg(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds")).collect():
+    classes, before = learn_classes(saved(count_pairs(train, frequent), "symbol-pairs"))
+    learned = saved(choose_classes(count_contexts(train, frequent, classes), classes, before), "word-classes")
+
+    settled = np.append(np.arange(FREQUENT), END)
+    moved, tokens, kinds = _class_table(before[settled], classes[settled]), *np.zeros((2, CLASSES + 1))
+    tokens[CLASSES] = before[END].sum()
+    kinds[CLASSES] = tokens[CLASSES] > 0
+    for r in learned.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("kinds")).collect():
         tokens[r["class"]], kinds[r["class"]] = r.tokens, r.kinds
-    n_train, n_kinds, moves = int(tokens.sum()), int(kinds.sum()), _transitions(table)
+    cells = learned.select("class", F.inline("contexts")).filter(F.col("cell") != NO_CONTEXT)
+    for r in cells.groupBy("cell", "class").agg(F.sum("n").alias("n")).collect():  # at most classes x classes
+        moved[r.cell, r["class"]] += r.n
+    n_train, n_kinds, moves = int(tokens.sum()), int(kinds.sum()), _transitions(moved)
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    # Dealt out once: the blocks' questions and the scoring read the same shuffle.
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 25):
-            hashes, block = scan(batch.column("text")), batch.column("block").to_numpy()
-            owner = np.repeat(block, np.diff(hashes.first))
-            for b in np.unique(block).tolist():
-                wanted = np.unique(_hashes(hashes)[owner == b])
-                yield pa.record_batch([pa.array(np.full(len(wanted), b)), pa.array(wanted)], names=["block", "word"])
+            words, block = scan(batch.column("text")), batch.column("block").to_numpy()
+            asked = np.stack([np.repeat(block, np.diff(words.first)), _hashes(words)])
+            asked = asked[:, np.lexsort(asked[::-1])]
+            asked = asked[:, np.append(True, (np.diff(asked) != 0).any(0))] if asked.size else asked
+            yield pa.record_batch([pa.array(c) for c in asked], names=["block", "word"])
 
-    by_block = placed.repartition(int(blocks), "block")
-    asked = by_block.select("block", "text").mapInArrow(ask, "block long, word long").distinct()
-    answers = asked.join(counts.select("word", "n"), "word").select("block", "word", "n")
+    asked = placed.mapInArrow(ask, "block long, word long").distinct()
+    answers = asked.join(learned.select("word", "n", "class"), "word").select("block", "word", "n", "class")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["word"].to_numpy())
-        word, n = known["word"].to_numpy()[order], known["n"].to_numpy()[order]
+        word, n, kind = (known[c].to_numpy()[order] for c in ("word", "n", "class"))
         out = []
         for batch in slices(iter(texts.combine_chunks().to_batches()), "text"):
             words = scan(batch.column("text"))
             h = _hashes(words)
             at = np.minimum(np.searchsorted(word, h), max(0, len(word) - 1))
-            c = np.where(word[at] == h, n[at], 0) if len(word) else np.zeros(len(h), np.int64)
+            found = word[at] == h if len(word) else np.zeros(len(h), bool)
             symbols, first = _with_ends(symbols_of(h, _endings(words), frequent), words.first)
-            seen = np.full(len(symbols), tokens[CLASSES])
-            seen[symbols != END] = c
-            own = classes[symbols]
+            inner = np.ones(len(symbols), bool)
+            inner[first[1:] - 1] = False  # the ends
+            seen, own = np.full(len(symbols), tokens[CLASSES]), classes[symbols]
             before = np.append(CLASSES, own[:-1])
+            seen[inner] = np.where(found, n[at], 0) if len(word) else 0
+            own[inner] = np.where(found, kind[at], own[inner]) if len(word) else own[inner]
             single = np.log10((seen + 0.5) / (n_train + 0.5 * (n_kinds + 1)))
             model = moves[before, own] + np.log10((seen + 0.5) / (tokens[own] + 0.5 * (kinds[own] + 1)))
             add = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
