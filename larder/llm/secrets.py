@@ -4,21 +4,28 @@ Three patterns are always reported.  Besides, every value in a credential contex
 (``login: ...``, ``pwd=...``) is priced by the cheapest way to guess it: a dynamic
 programme cuts it into known words, dates, repeats, keyboard walks and brute-force
 spans, multiplies the guesses of the parts, and reports values that take at least
-``10 ** min_guesses`` guesses.  So ``password=letmein2019`` is left alone and
-``pwd: xK9#vQ2m`` is not.
+``10 ** min_guesses`` guesses.  So ``password=letmein2019`` and ``token: identifier`` are
+left alone and ``pwd: xK9#vQ2m`` is not.
+
+A word's guesses are its rank.  Common words of passwords come first, then the whole words of
+a byte-level BPE vocabulary, which learned the more frequent ones earlier.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.tokens import vocabulary_file
 from larder.llm.words import slices
 
 _KEY = r"(password|passwd|secret|token|api_?key)"
@@ -44,18 +51,34 @@ COMMON_WORDS = (
     "default example none null true false your here token key value string changeme database"
 ).split()
 _RANK = {w: i + 2 for i, w in enumerate(COMMON_WORDS)}
+DICTIONARY = "byte_bpe_50k.json"
+LONGEST_WORD = 20
 _UNLEET = str.maketrans("@4301!5$7", "aaeoiisst")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row in _ROWS for a, b in zip(row, row[1:])}
 _DATE = re.compile(r"(19|20)\d\d([-/.]?)(0?[1-9]|1[0-2])\2(0?[1-9]|[12]\d|3[01])|(0?[1-9]|[12]\d|3[01])([-/.]?)(0?[1-9]|1[0-2])\6(19|20)\d\d|(19|20)\d\d")
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
 
 
-def guesses(value: str) -> float:
+def word_ranks(vocabulary: str) -> dict[str, int]:
+    """Ranks of all known words: the common ones of passwords, then those of a vocabulary file.
+
+    A vocabulary's whole words are its pieces of letters with a blank (written as \u0120) before them.
+    """
+    with open(vocabulary, encoding="utf-8") as f:
+        pieces = json.load(f)["model"]["vocab"]
+    ranks = dict(_RANK)
+    for piece in sorted(pieces, key=pieces.get):
+        word = piece[1:].lower()
+        if piece[0] == "\u0120" and word.isalpha() and 3 <= len(word) <= LONGEST_WORD:
+            ranks.setdefault(word, len(ranks) + 2)
+    return ranks
+
+
+def guesses(value: str, ranks: Mapping[str, int] = _RANK) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Linear in the value's length: runs are followed while they last, words and dates are
-    at most 10 characters long, and brute-force spans extend the best cut so far.
+    at most ``LONGEST_WORD`` characters long, and brute-force spans extend the best cut so far.
     """
     low, n = value.lower(), len(value)
     plain = low.translate(_UNLEET)
@@ -77,8 +100,8 @@ def guesses(value: str) -> float:
             reach(i + 1, best[repeat] + math.log10(95 * (i + 1 - repeat)))
         if i - walk >= 2:
             reach(i + 1, best[walk] + math.log10(47 * 2 * (i + 1 - walk)))
-        for size in range(3, min(_LONGEST_WORD, n - i) + 1):
-            rank = _RANK.get(plain[i : i + size])
+        for size in range(3, min(LONGEST_WORD, n - i) + 1):
+            rank = ranks.get(plain[i : i + size])
             if rank:
                 part = value[i : i + size]
                 twists = (not part.islower()) + (part.lower() != plain[i : i + size])
@@ -90,15 +113,17 @@ def guesses(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str, min_guesses: float) -> list[tuple[int, int, int]]:
+def find_spans(text: str, min_guesses: float, ranks: Mapping[str, int] = _RANK) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, in order; kind numbers follow ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken = [(a, b) for a, _, b in found]
+    found.sort()
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, _, b in found), max))
     for m in CONTEXT.finditer(text):
         # A pattern may stop inside the value; only one that holds all of it makes this span needless.
-        if guesses(m[2]) >= min_guesses and not any(a <= m.start(2) and m.end() <= b for a, b in taken):
+        before = bisect_right(starts, m.start(2))
+        if (not before or reach[before - 1] < m.end()) and guesses(m[2], ranks) >= min_guesses:
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -107,16 +132,19 @@ def _written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
-def find_secrets(docs: DataFrame, min_guesses: float = 10.0) -> DataFrame:
+def find_secrets(docs: DataFrame, min_guesses: float = 10.0, vocabulary: str | None = None) -> DataFrame:
     """doc_id, n_assign, n_access, n_hex, base_sha256, spans and n_guess for every row.
 
     Spans are ``kind:start:end`` in code points, end exclusive.  ``base_sha256`` digests
     those of the three fixed patterns.  A null text counts as empty and has no spans.
+    ``vocabulary`` is the file for ``word_ranks``, by default that of TOKENIZER_DIR; only the
+    driver reads it.
     """
+    ranks = word_ranks(vocabulary or vocabulary_file(DICTIONARY))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            spans = [find_spans(t or "", min_guesses) for t in batch.column("text").to_pylist()]
+            spans = [find_spans(t or "", min_guesses, ranks) for t in batch.column("text").to_pylist()]
             base = [[s for s in found if s[1] < 3] for found in spans]
             count = [[sum(s[1] == k for s in found) for found in spans] for k in range(4)]
             yield pa.record_batch(
@@ -136,12 +164,13 @@ def find_secrets(docs: DataFrame, min_guesses: float = 10.0) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, min_guesses: float = 10.0) -> DataFrame:
+def redact(docs: DataFrame, min_guesses: float = 10.0, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with every secret of its texts replaced by ``[secret]``; all rows and columns stay."""
+    ranks = word_ranks(vocabulary or vocabulary_file(DICTIONARY))
 
     def clean(text: str) -> str:
         out, at = [], 0
-        for start, _, end in find_spans(text, min_guesses):
+        for start, _, end in find_spans(text, min_guesses, ranks):
             if start >= at:
                 out += [text[at:start], "[secret]"]
             at = max(at, end)
