@@ -77,18 +77,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per page; returns key, page_id, file, offset and size of each.
 
     Needs page_id, url and html; a null html is an empty payload.  Of pages with equal
-    payloads the smallest page_id is the response; pages without an id keep their own payload.
+    payloads the smallest page_id is the response; pages without an id keep their own payload,
+    and so does each row of an id that is there with different payloads.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    sums = saved(
-        pages.select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("sum"), F.octet_length("html").alias("n")),
-        "payloads",
-    )
+    pages = pages.withColumn("sum", F.sha1(F.encode("html", "UTF-8"))).withColumn("n", F.octet_length("html"))
+    sums = saved(pages.select("page_id", "sum", "n"), "payloads")
     first = sums.groupBy("sum", "n").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
     repeats = (
         sums.join(first.filter("copies > 1"), ["sum", "n"])
         .filter("page_id <> refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "sum", "n", "refers_to")
         .distinct()
     )
 
@@ -119,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
-    rows = pages.join(repeats, "page_id", "left").withColumn("key", capture_key(F.col("url"), F.col("page_id")))
+    rows = pages.join(repeats, ["page_id", "sum", "n"], "left").drop("sum", "n").withColumn("key", capture_key(F.col("url"), F.col("page_id")))
     return saved(rows.mapInArrow(write, "key string, page_id long, file string, offset long, size long"), "captures")
 
 
