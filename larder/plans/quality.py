@@ -8,6 +8,8 @@ than assumed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,20 +81,18 @@ def product_catalog_conflicts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _flag_orphans(df: DataFrame, refs, spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add one boolean per reference: non-NULL and matching no parent row."""
-    flags = []
-    for i, (_, col, parent, parent_col) in enumerate(refs):
-        parent_rows = read_source(spark, source_dir, parent)
-        keys = (
-            parent_rows.select(F.col(parent_col).alias(f"_k{i}"))
-            .distinct()
-            .withColumn(f"_hit{i}", F.lit(True))
-        )
-        df = df.join(keys, df[col] == F.col(f"_k{i}"), "left")
-        flags.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+    """Add ``_orphan``: whether any reference is non-NULL and matches no parent row.
+
+    Only distinct keys meet the parent tables.  What is left of them is few in sound data, so
+    Spark can send it to the rows instead of shuffling the rows once for each reference.
+    """
     orphan = F.lit(False)
-    for flag in flags:
-        orphan = orphan | flag
+    for i, (table, col, parent, parent_col) in enumerate(refs):
+        used = read_source(spark, source_dir, table).select(F.col(col).alias(f"_k{i}")).dropna().distinct()
+        known = read_source(spark, source_dir, parent).select(F.col(parent_col).alias(f"_k{i}"))
+        lost = used.join(known, f"_k{i}", "left_anti")
+        df = df.join(lost, df[col] == F.col(f"_k{i}"), "left")
+        orphan = orphan | F.col(f"_k{i}").isNotNull()
     return df.withColumn("_orphan", orphan)
 
 
@@ -115,15 +115,13 @@ def table_quality(spark: SparkSession, source_dir: str, table: str) -> DataFrame
         F.lit(0).cast("bigint").alias("conflicting_keys"),
         F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
-    if table == "order_lines":
-        conflicting = F.lit(0)
-    else:
-        conflicting = F.count(F.when(F.col("v") >= 2, 1))
+    if table == "order_lines":  # its key may repeat
+        return totals.select(F.lit(table).alias("table_name"), "*")
     versions = counted.groupBy(df.columns[0]).agg(F.count(F.lit(1)).alias("v"))
     conflicts = versions.agg(
         F.lit(0).cast("bigint").alias("rows"),
         F.lit(0).cast("bigint").alias("distinct_rows"),
-        conflicting.cast("bigint").alias("conflicting_keys"),
+        F.count(F.when(F.col("v") >= 2, 1)).alias("conflicting_keys"),
         F.lit(0).cast("bigint").alias("orphan_rows"),
     )
     return totals.unionByName(conflicts).agg(
@@ -177,26 +175,40 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows whose non-NULL dimension key has no dimension row, per fact and key."""
-    orders = common.order_lines(spark, source_dir)
-    stock = common.feed_pairs(spark, source_dir)
-    checks = [
-        ("orders_fact", orders, "product_id", "products"),
-        ("orders_fact", orders, "client_id", "shoppers"),
-        ("orders_fact", orders, "store_id", "stores"),
-        ("out_of_stock_fact", stock, "product_id", "products"),
-    ]
-    out = None
-    for fact, rows, key, dim in checks:
-        orphans = orphan_rows(rows, read_source(spark, source_dir, dim), key)
-        part = orphans.agg(
-            F.lit(fact).alias("fact"),
-            F.lit(key).alias("key_column"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.countDistinct(key).alias("orphan_keys"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Fact rows whose non-NULL dimension key has no dimension row, per fact and key.
+
+    Each fact is read once and counted per key, so the join sees every key once however many
+    rows have it.
+    """
+    dimensions = {"product_id": "products", "client_id": "shoppers", "store_id": "stores"}
+    facts = {
+        "orders_fact": (common.order_lines(spark, source_dir), list(dimensions)),
+        "out_of_stock_fact": (common.feed_pairs(spark, source_dir), ["product_id"]),
+    }
+
+    def tagged(name: str, key: str):
+        return F.struct(F.lit(name).alias("fact"), F.lit(key).alias("key_column"), F.col(key).cast("long").alias("key"))
+
+    used = reduce(
+        DataFrame.union, [df.select(F.inline(F.array(*[tagged(f, k) for k in keys]))) for f, (df, keys) in facts.items()]
+    )
+    known = reduce(
+        DataFrame.union,
+        [
+            read_source(spark, source_dir, table).select(F.lit(k).alias("key_column"), F.col(k).cast("long").alias("key"))
+            for k, table in dimensions.items()
+        ],
+    )
+    lost = used.dropna().groupBy("fact", "key_column", "key").agg(F.count("*").alias("n")).join(
+        known, ["key_column", "key"], "left_anti"
+    )
+    # Keys without orphans are reported with zeros.
+    checked = spark.createDataFrame([(f, k) for f, (_, keys) in facts.items() for k in keys], "fact string, key_column string")
+    return (
+        checked.join(lost, ["fact", "key_column"], "left")
+        .groupBy("fact", "key_column")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"), F.count("key").alias("orphan_keys"))
+    )
 
 
 def implausible_quantities(spark: SparkSession, source_dir: str, factor: int = 50) -> DataFrame:
