@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import shared_root
+from larder.sources.rewrite import spread
+
 MOST_EDITS = 2
 
 
@@ -21,21 +24,25 @@ def plain_name(name: Column) -> Column:
 
 def _entries(half: Column, side: str) -> Column:
     """Hashes of half a name, whole and with each of its letters left out."""
-    cut = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), F.length(half)),  # the last one leaves out nothing
-        lambda i: F.concat(F.substring(half, F.lit(1), i), F.substring(half, i + 2, F.length(half))),
+        lambda i: F.xxhash64(
+            F.lit(side),
+            F.col("digits"),
+            F.concat(F.substring(half, F.lit(1), i), F.substring(half, i + 2, F.length(half))),
+        ),
     )
-    return F.transform(cut, lambda x: F.xxhash64(F.lit(side), F.col("digits"), x))
 
 
 def _keys(names: DataFrame, shifts: range) -> DataFrame:
-    """name and key, for cuts moved by ``shifts`` letters from the middle."""
+    """id, size and key of each name, for cuts moved by ``shifts`` letters from the middle."""
     halves = []
     for shift in shifts:
         at = F.least(F.greatest(F.floor(F.length("name") / 2).cast("int") + shift, F.lit(0)), F.length("name"))
         halves.append(_entries(F.substring("name", F.lit(1), at), "left"))
         halves.append(_entries(F.substring("name", at + 1, F.length("name")), "right"))
-    return names.select("name", F.explode(F.array_distinct(F.concat(*halves))).alias("key"))
+    keys = F.explode(F.array_distinct(F.concat(*halves)))
+    return names.select("id", F.length("name").alias("size"), keys.alias("key"))
 
 
 def near_names(products: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
@@ -46,25 +53,34 @@ def near_names(products: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """
     if most_edits not in (1, 2):
         raise ValueError("names can be compared with one or two edits")
+    shared_root(products.sparkSession)
     named = products.select("product_id", plain_name(F.col("product_name")).alias("name")).filter("name <> ''")
     names = named.groupBy("name").agg(F.count_distinct("product_id").alias("products"))
-    digits = names.select("name", F.regexp_replace("name", "[^0-9]+", "").alias("digits"))
+    names = spread(names, "name").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    digits = names.withColumn("digits", F.regexp_replace("name", "[^0-9]+", ""))
     # The shorter name is cut in its middle; the longer one has up to two letters more.
-    one, other = _keys(digits, range(0, 1)), _keys(digits, range(-2, 2))
-    shorter, longer = F.length("name"), F.length("other")
+    one, other = _keys(digits, range(0, 1)), _keys(digits, range(-2, 2)).toDF("other", "other_size", "key")
+    # A name has several entries for each of its letters, far more than the size of the
+    # catalogue lets Spark expect, so neither side may be broadcast.
     pairs = (
-        one.join(other.withColumnRenamed("name", "other"), "key")
-        .filter((shorter < longer) | ((shorter == longer) & (F.col("name") != F.col("other"))))
-        .filter(longer - shorter <= most_edits)
-        .select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+        one.join(other.hint("merge"), "key")
+        .filter((F.col("id") != F.col("other")) & (F.col("other_size") - F.col("size")).between(0, most_edits))
+        .select(F.least("id", "other").alias("first"), F.greatest("id", "other").alias("second"))
         .distinct()
-        .withColumn("distance", F.levenshtein("name_a", "name_b", most_edits))
-        .filter("distance >= 0")
     )
-    same_digits = [F.regexp_replace(c, "[^0-9]+", "") for c in ("name_a", "name_b")]
+    entry = F.struct("name", "products", "digits")
     return (
-        pairs.filter(same_digits[0] == same_digits[1])
-        .join(names.toDF("name_a", "products_a"), "name_a")
-        .join(names.toDF("name_b", "products_b"), "name_b")
-        .select("name_a", "name_b", "distance", "products_a", "products_b")
+        pairs.join(digits.select(F.col("id").alias("first"), entry.alias("x")), "first")
+        .join(digits.select(F.col("id").alias("second"), entry.alias("y")), "second")
+        .filter("x.digits = y.digits")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .withColumn("distance", F.levenshtein("a.name", "b.name", most_edits))
+        .filter("distance >= 0")
+        .select(
+            F.col("a.name").alias("name_a"),
+            F.col("b.name").alias("name_b"),
+            "distance",
+            F.col("a.products").alias("products_a"),
+            F.col("b.products").alias("products_b"),
+        )
     )
