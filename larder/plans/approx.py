@@ -9,8 +9,8 @@
   combines inside every task before the shuffle, so the counts are exact at the
   cost of one small aggregate per product.
 
-All three aggregate partially per task, so a hot product, store or department is
-never gathered into one place.
+Quantiles and product counts aggregate partially per task, and of a store's lines only its
+distinct clients per month meet in one task, so no hot key gathers its lines in one place.
 """
 
 from __future__ import annotations
@@ -21,16 +21,26 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_start
 from larder.operators.relational import left_lookup
 from larder.plans import common
+from larder.sources.rewrite import spread
 from larder.sources.tables import read_source
 
 
 def approx_distinct_clients_by_store_month(
     spark: SparkSession, source_dir: str, rsd: float = 0.01
 ) -> DataFrame:
-    """Estimated distinct buying clients per store and month."""
-    return (
+    """Estimated distinct buying clients per store and month.
+
+    A group's sketch takes 13 KB at 1%, more than most groups' clients do.  So the clients are
+    brought together first, and each sketch is held by one task only.
+    """
+    buyers = (
         common.sales_lines(spark, source_dir)
-        .groupBy("store_id", month_start("order_date").alias("month"))
+        .select("store_id", month_start("order_date").alias("month"), "client_id")
+        .distinct()
+    )
+    return (
+        spread(buyers, "store_id", "month")
+        .groupBy("store_id", "month")
         .agg(F.approx_count_distinct("client_id", rsd).alias("clients"))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larder.plans import names
+from larder.plans import approx, names
 
 
 def plan(df) -> str:
@@ -14,3 +14,8 @@ def test_name_entries_are_never_broadcast(spark):
     found = names.near_names(products)
     assert "SortMergeJoin [key" in plan(found)
     assert [tuple(r) for r in found.collect()] == [("braed", "bread", 2, 1, 1)]
+
+
+def test_each_sketch_of_buyers_is_held_by_one_task(spark, sf_small):
+    by_group = plan(approx.approx_distinct_clients_by_store_month(spark, sf_small)).split("hashpartitioning(store_id")
+    assert "approx_count_distinct" in by_group[0] and "approx_count_distinct" not in "".join(by_group[1:])
