@@ -12,6 +12,7 @@ from larder.functions.text import normalized_name
 from larder.operators.graph import connected_components
 from larder.plans import common
 from larder.plans.warehouse import orders_fact
+from larder.session import shared_root
 from larder.sources.tables import read_source
 
 
@@ -118,9 +119,11 @@ def client_segments_kmeans(
 
     Features are log-scaled and standardised so that no single measure dominates
     the distance; the model is trained and applied on the cluster, one row per
-    client in, one row per client out.
+    client in, one row per client out.  The measures are stored first, as scaling,
+    training and the result each read them.
     """
-    features = client_features(spark, source_dir).select(
+    shared_root(spark)
+    features = client_features(spark, source_dir).checkpoint().select(
         "*",
         F.log1p("recency_days").alias("f_recency"),
         F.log1p("orders").alias("f_orders"),

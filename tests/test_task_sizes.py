@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larder.plans import approx, names
+from larder.plans import approx, clients, names
 
 
 def plan(df) -> str:
@@ -19,3 +19,7 @@ def test_name_entries_are_never_broadcast(spark):
 def test_each_sketch_of_buyers_is_held_by_one_task(spark, sf_small):
     by_group = plan(approx.approx_distinct_clients_by_store_month(spark, sf_small)).split("hashpartitioning(store_id")
     assert "approx_count_distinct" in by_group[0] and "approx_count_distinct" not in "".join(by_group[1:])
+
+
+def test_segments_read_stored_measures(spark, sf_small):
+    assert "FileScan" not in plan(clients.client_segments_kmeans(spark, sf_small))
