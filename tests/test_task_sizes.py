@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larder.plans import approx, clients, names
+from larder.plans import approx, clients, models, names
 
 
 def plan(df) -> str:
@@ -23,3 +23,7 @@ def test_each_sketch_of_buyers_is_held_by_one_task(spark, sf_small):
 
 def test_segments_read_stored_measures(spark, sf_small):
     assert "FileScan" not in plan(clients.client_segments_kmeans(spark, sf_small))
+
+
+def test_product_days_come_from_many_tasks(spark, sf_small):
+    assert "REPARTITION_BY_NUM" in plan(models.out_of_stock_features(spark, sf_small, "2022-12-31"))
