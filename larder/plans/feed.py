@@ -195,7 +195,7 @@ def lost_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     The calendar runs from the first to the last day with sales; days without sales
     count as zero.  Out-of-stock days are removed from the sales before averaging.
     """
-    sales = common.sales_lines(spark, source_dir)
+    sales = common.sales_lines(spark, source_dir, dealt_by=["product_id", "order_date", "order_id"])
     lo, hi = common.sales_day_bounds(spark, source_dir)
     pairs = common.feed_pairs(spark, source_dir)
     if lo is None:

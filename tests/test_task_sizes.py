@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from larder.plans import approx, clients, models, names
+import re
+
+from larder.plans import approx, clients, common, feed, models, names
+from larder.sources.tables import read_source
 
 
 def plan(df) -> str:
@@ -27,3 +30,14 @@ def test_segments_read_stored_measures(spark, sf_small):
 
 def test_product_days_come_from_many_tasks(spark, sf_small):
     assert "REPARTITION_BY_NUM" in plan(models.out_of_stock_features(spark, sf_small, "2022-12-31"))
+
+
+def dealt(spark, monkeypatch, folder: str, query, key: str) -> bool:
+    """Whether the query deals order lines out by ``key`` to more tasks when there are more lines."""
+    monkeypatch.setattr(common, "LINES_PER_TASK", 100)
+    tasks = -(-read_source(spark, folder, "order_lines").count() // 100)
+    return bool(re.search(rf"hashpartitioning\({key}#[^()]*, {tasks}\), REPARTITION_BY_NUM", plan(query(spark, folder))))
+
+
+def test_lost_sales_group_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
+    assert dealt(spark, monkeypatch, sf_small, feed.lost_sales_estimate, "product_id")
