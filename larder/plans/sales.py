@@ -333,7 +333,7 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders hold each number of distinct products."""
     sizes = (
-        common.sales_lines(spark, source_dir)
+        common.sales_lines(spark, source_dir, dealt_by=["order_id"])
         .groupBy("order_id")
         .agg(F.countDistinct("product_id").alias("basket_size"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from larder.plans import approx, clients, common, feed, models, names
+from larder.plans import approx, clients, common, feed, models, names, sales
 from larder.sources.tables import read_source
 
 
@@ -41,3 +41,7 @@ def dealt(spark, monkeypatch, folder: str, query, key: str) -> bool:
 
 def test_lost_sales_group_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
     assert dealt(spark, monkeypatch, sf_small, feed.lost_sales_estimate, "product_id")
+
+
+def test_basket_sizes_group_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
+    assert dealt(spark, monkeypatch, sf_small, sales.basket_size_distribution, "order_id")
