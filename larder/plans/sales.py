@@ -113,12 +113,19 @@ def top_products_by_department(spark: SparkSession, source_dir: str, top: int =
 # ---------------------------------------------------------------- store reports
 
 def daily_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines, orders, units and distinct buyers per store and day (NULL store is a group)."""
+    """Lines, orders, units and distinct buyers per store and day (NULL store is a group).
+
+    Lines are first reduced to one row per order and client, in the task that removes their
+    repeats, so that orders and buyers are told apart among far fewer rows.
+    """
+    keys = ["store_id", "order_date", "order_id"]
     return (
-        common.sales_lines(spark, source_dir)
+        common.sales_lines(spark, source_dir, dealt_by=keys)
+        .groupBy(*keys, "client_id")
+        .agg(_one().alias("lines"), F.sum("quantity").alias("quantity"))
         .groupBy("store_id", "order_date")
         .agg(
-            _one().alias("lines"),
+            F.sum("lines").alias("lines"),
             F.countDistinct("order_id").alias("orders"),
             _qty(),
             F.countDistinct("client_id").alias("clients"),

@@ -45,3 +45,7 @@ def test_lost_sales_group_a_bounded_number_of_lines(spark, sf_small, monkeypatch
 
 def test_basket_sizes_group_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
     assert dealt(spark, monkeypatch, sf_small, sales.basket_size_distribution, "order_id")
+
+
+def test_daily_sales_tell_orders_apart_after_reducing_lines(spark, sf_small, monkeypatch):
+    assert dealt(spark, monkeypatch, sf_small, sales.daily_sales_by_store, "store_id")
