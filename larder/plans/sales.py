@@ -368,16 +368,17 @@ def product_pair_cooccurrence(
     """
     shared_root(spark)
     baskets = (
-        common.sales_lines(spark, source_dir)
+        common.sales_lines(spark, source_dir, dealt_by=["order_id"])
         .select("order_id", "product_id")
         .distinct()
         .checkpoint(eager=True)
     )
     product_baskets = baskets.groupBy("product_id").agg(_one().alias("baskets"))
     frequent = product_baskets.filter(F.col("baskets") >= min_orders)
+    # A task lists the pairs of a bounded number of lines, however large the table is.
     items = baskets.join(
         frequent.select("product_id"), "product_id", "left_semi"
-    )
+    ).repartition(common.line_tasks(baskets), "order_id")
     n_largest = min(min_orders, 63)  # the baskets set apart are bits of a 64-bit mask
     largest = (
         items.groupBy("order_id").agg(_one().alias("size"))

@@ -49,3 +49,10 @@ def test_basket_sizes_group_a_bounded_number_of_lines(spark, sf_small, monkeypat
 
 def test_daily_sales_tell_orders_apart_after_reducing_lines(spark, sf_small, monkeypatch):
     assert dealt(spark, monkeypatch, sf_small, sales.daily_sales_by_store, "store_id")
+
+
+def test_pairs_are_listed_for_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 100)
+    found = plan(sales.product_pair_cooccurrence(spark, sf_small, min_orders=2))
+    by_order = [int(n) for n in re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", found)]
+    assert by_order and min(by_order) > 8
