@@ -9,7 +9,7 @@ then cut into files of equal size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import with_rank
@@ -40,11 +40,35 @@ def curve(rows: DataFrame, keys=KEYS) -> Column:
 
 
 def write_clustered(rows: DataFrame, path: str, files: int = 64, keys=KEYS) -> None:
-    """Store ``rows`` in ``files`` files of equal size, each with a narrow range in every key."""
-    total = rows.count()
-    placed = with_rank(rows.withColumn("_curve", curve(rows, keys)), F.col("_curve"), *[F.col(k) for k in keys], name="_rank")
-    number = F.floor((F.col("_rank") - 1) * files / max(total, 1)).cast("int")
-    placed.repartitionById(files, number).drop("_curve", "_rank").write.mode("overwrite").parquet(path)
+    """Store ``rows`` in ``files`` files of equal size, each with a narrow range in every key.
+
+    Rows are stored once as they come, since they are read several times.  Most places on the
+    curve lie within one file, which follows from the number of rows before them; only the rows
+    of places that two or more files share are sorted.
+    """
+    spark = rows.sparkSession
+    plain = f"{run_folder(spark, 'unclustered')}/rows"
+    rows.write.parquet(plain)
+    rows = spark.read.parquet(plain)
+    total = max(rows.count(), 1)
+    placed = rows.withColumn("_curve", curve(rows, keys))
+
+    def file(position: Column) -> Column:
+        return F.floor(position * files / total).cast("int")
+
+    earlier = Window.orderBy("_curve").rowsBetween(Window.unboundedPreceding, -1)
+    places = (  # one row for each place, 4,096 at most with three keys
+        placed.groupBy("_curve").agg(F.count("*").alias("_held"))
+        .withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+        .withColumn("_file", file(F.col("_before")))
+        .withColumn("_shared", F.col("_file") < file(F.col("_before") + F.col("_held") - 1))
+        .withColumn("_sorted", F.coalesce(F.sum(F.when(F.col("_shared"), F.col("_held"))).over(earlier), F.lit(0)))
+    )
+    located = placed.join(F.broadcast(places), "_curve")
+    ranked = with_rank(located.filter("_shared"), F.col("_curve"), *[F.col(k) for k in keys], name="_rank")
+    cut = ranked.withColumn("_file", file(F.col("_before") + F.col("_rank") - 1 - F.col("_sorted")))
+    dealt = located.filter("NOT _shared").select(*rows.columns, "_file").union(cut.select(*rows.columns, "_file"))
+    dealt.repartitionById(files, F.col("_file")).drop("_file").write.mode("overwrite").parquet(path)
 
 
 def files_to_read(spark: SparkSession, path: str, keys=KEYS) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from larder.plans import approx, clients, common, feed, models, names, sales
+from pyspark.sql import functions as F
+
+from larder.plans import approx, clients, common, feed, layout, models, names, sales
 from larder.sources.tables import read_source
 
 
@@ -56,3 +58,20 @@ def test_pairs_are_listed_for_a_bounded_number_of_lines(spark, sf_small, monkeyp
     found = plan(sales.product_pair_cooccurrence(spark, sf_small, min_orders=2))
     by_order = [int(n) for n in re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", found)]
     assert by_order and min(by_order) > 8
+
+
+def test_clustering_computes_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(0, 1000, 1, 2).select(
+        F.udf(count, "long")("id").alias("product_id"), (F.col("id") % 7).alias("store_id"), (F.col("id") % 30).alias("time_id")
+    )
+    layout.write_clustered(rows, f"{scratch}/fact", files=8)
+    stored = spark.read.parquet(f"{scratch}/fact")
+    assert seen.value == 1000
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 7, i % 30) for i in range(1000)]
+    assert [r[0] for r in stored.groupBy(F.input_file_name()).count().select("count").collect()] == [125] * 8
