@@ -103,7 +103,7 @@ def clients_on_disk(spark, root: str) -> Counter:
         rows = spark.read.parquet(path)
         if "client_id" in rows.columns:
             found.update(str(r[0]) for r in rows.select("client_id").collect())
-    for path in glob.glob(f"{root}/bronze/**/*.csv", recursive=True):
+    for path in glob.glob(f"{root}/bronze/**/*.csv*", recursive=True):
         found.update(r[0] for r in Dataset(path, fmt="csv").read(spark).select("client_id").collect())
     return found
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from larder.plans import approx, clients, common, feed, layout, models, names, sales
+from larder.sources import csv_snapshot
 from larder.sources.tables import read_source
 
 
@@ -75,3 +78,10 @@ def test_clustering_computes_its_rows_once(spark, scratch):
     assert seen.value == 1000
     assert sorted(map(tuple, stored.collect())) == [(i, i % 7, i % 30) for i in range(1000)]
     assert [r[0] for r in stored.groupBy(F.input_file_name()).count().select("count").collect()] == [125] * 8
+
+
+def test_raw_snapshots_are_compressed(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 1).withColumn("name", F.lit(' a "quoted", name '))
+    csv_snapshot.write_csv(rows, f"{scratch}/raw")
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/raw/part-*")) < 200_000
+    assert csv_snapshot.read_csv_typed(spark, f"{scratch}/raw", rows.schema).exceptAll(rows).isEmpty()
