@@ -6,10 +6,11 @@ import glob
 import os
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from larder.plans import approx, clients, common, feed, layout, models, names, sales
-from larder.sources import csv_snapshot
+from larder.sources import csv_snapshot, snapshots
 from larder.sources.tables import read_source
 
 
@@ -85,3 +86,12 @@ def test_raw_snapshots_are_compressed(spark, scratch):
     csv_snapshot.write_csv(rows, f"{scratch}/raw")
     assert sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/raw/part-*")) < 200_000
     assert csv_snapshot.read_csv_typed(spark, f"{scratch}/raw", rows.schema).exceptAll(rows).isEmpty()
+
+
+def codecs(folder: str) -> set[str]:
+    files = glob.glob(f"{folder}/**/*.parquet", recursive=True)
+    return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files}
+
+
+def test_silver_is_stored_densely(spark, scratch):
+    assert codecs(snapshots.snapshot_write(spark.range(100), scratch, "t", "2024-01-01")) == {"ZSTD"}
