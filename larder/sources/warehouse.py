@@ -29,7 +29,7 @@ class FolderWarehouse:
         return f"{self.root}/{check_identifier(table)}"
 
     def overwrite(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(self.path(table))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.plans import approx, clients, common, feed, layout, models, names, sales
 from larder.sources import csv_snapshot, snapshots
 from larder.sources.tables import read_source
+from larder.sources.warehouse import FolderWarehouse
 
 
 def plan(df) -> str:
@@ -95,3 +96,8 @@ def codecs(folder: str) -> set[str]:
 
 def test_silver_is_stored_densely(spark, scratch):
     assert codecs(snapshots.snapshot_write(spark.range(100), scratch, "t", "2024-01-01")) == {"ZSTD"}
+
+
+def test_warehouse_folders_are_stored_densely(spark, scratch):
+    FolderWarehouse(scratch).overwrite("t", spark.range(100))
+    assert codecs(f"{scratch}/t") == {"ZSTD"}
