@@ -66,12 +66,13 @@ def _switch(spark: SparkSession, dataset: Dataset) -> None:
             spread(named, dataset.partition_by, "_file")
             .drop("_file")
             .write.mode("overwrite")
+            .option("compression", "zstd")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(dataset.partition_by)
             .parquet(dataset.path)
         )
     else:
-        rows.write.mode("overwrite").parquet(dataset.path)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(dataset.path)
     no_mark = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     spark.createDataFrame([], rows.schema).write.mode("overwrite").options(**no_mark).parquet(dataset.copy)
 
@@ -89,7 +90,7 @@ def replace(rows: DataFrame, dataset: Dataset) -> None:
 
     In a partitioned dataset, only the partitions that ``rows`` holds are replaced.
     """
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("compression", "zstd")
     if dataset.partition_by:
         writer = writer.partitionBy(dataset.partition_by)
     writer.parquet(dataset.copy)

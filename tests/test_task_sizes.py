@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from larder.plans import approx, clients, common, feed, layout, models, names, sales
-from larder.sources import csv_snapshot, snapshots
+from larder.sources import csv_snapshot, rewrite, snapshots
 from larder.sources.tables import read_source
 from larder.sources.warehouse import FolderWarehouse
 
@@ -101,3 +101,10 @@ def test_silver_is_stored_densely(spark, scratch):
 def test_warehouse_folders_are_stored_densely(spark, scratch):
     FolderWarehouse(scratch).overwrite("t", spark.range(100))
     assert codecs(f"{scratch}/t") == {"ZSTD"}
+
+
+def test_rewritten_tables_are_stored_densely(spark, scratch):
+    table = rewrite.Dataset(f"{scratch}/t")
+    spark.range(100).write.parquet(table.path)
+    rewrite.replace(table.read(spark).filter("id > 9"), table)
+    assert codecs(table.path) == {"ZSTD"} and table.read(spark).count() == 90
