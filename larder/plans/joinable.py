@@ -23,6 +23,7 @@ from larder.plans import common
 from larder.plans import warehouse as wh
 from larder.plans.feed import PAIRS_TABLE
 from larder.session import run_folder
+from larder.sources.tables import read_source
 from larder.sources.warehouse import FolderWarehouse
 
 #: Dimension -> its key, in the dimension and in the facts.
@@ -57,22 +58,28 @@ def _one_row_per_key(known: DataFrame, key: str, facts: list[DataFrame], missing
     return rows.unionByName(absent.join(rows, key, "left_anti").select(key, member), allowMissingColumns=True)
 
 
-def load_joinable_star_job(silver: Mapping[str, DataFrame], warehouse) -> DataFrame:
+def load_joinable_star_job(
+    silver: Mapping[str, DataFrame], warehouse, raw_lines: DataFrame | None = None
+) -> DataFrame:
     """Replace the four dimensions and both facts in ``warehouse``; returns how the facts join.
 
     ``silver`` has the distinct rows of ``SOURCES`` and of the feed's pairs.  Fact rows keep
     all their values but NULL keys.  The result has one row per fact, dimension and member:
     ``keys``, the distinct keys of the fact, and ``lines``, its rows after the join.
+
+    ``raw_lines`` may give the order lines with their repeats.  The first and last day and the
+    lowest keys are then taken from them, and the distinct rows are made only once.
     """
     spark = silver["order_lines"].sparkSession
+    lines = silver["order_lines"] if raw_lines is None else raw_lines
     known = {
         "clients": wh.dim_clients(silver["shoppers"]),
         "products": wh.dim_products(silver["products"], silver["aisles"], silver["departments"]),
         "stores": wh.dim_stores(silver["stores"], silver["store_types"], silver["location_areas"]),
-        "dates": wh.dim_dates(wh.fact_days(silver["order_lines"], silver[PAIRS_TABLE])),
+        "dates": wh.dim_dates(wh.fact_days(lines, silver[PAIRS_TABLE])),
     }
     facts = dict(zip(FACTS, (wh.orders_fact(silver["order_lines"]), wh.out_of_stock_fact(silver[PAIRS_TABLE]))))
-    missing = _free_keys(known, facts)
+    missing = _free_keys(known, facts | {"orders_fact": wh.orders_fact(lines)})
     for name, fact in facts.items():
         held = {k: missing[d] for d, k in KEYS.items() if k in fact.columns}
         warehouse.overwrite(name, fact.fillna(held))
@@ -107,7 +114,8 @@ def load_joinable_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the joinable star from a source folder and report how its facts join."""
     silver = {t: common.distinct_source(spark, source_dir, t) for t in SOURCES}
     silver[PAIRS_TABLE] = common.feed_pairs(spark, source_dir)
-    return load_joinable_star_job(silver, FolderWarehouse(run_folder(spark, "joinable-star")))
+    raw = read_source(spark, source_dir, "order_lines")
+    return load_joinable_star_job(silver, FolderWarehouse(run_folder(spark, "joinable-star")), raw)
 
 
 def _joined_sql(fact: str, dimension: str, ids: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from larder.plans import clients, joinable
 from larder.plans.feed import PAIRS_TABLE
 from larder.sources.warehouse import FolderWarehouse
@@ -53,6 +55,22 @@ def test_every_fact_row_joins_once(spark, scratch):
     assert content() == first
 
 
+def test_distinct_lines_are_made_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    rows = [(i, 1, 7, 5, 1, DAY) for i in range(10)]
+    source = silver(spark, rows, [(1, DAY)], [(7, "Ada", 1)])
+    raw = source["order_lines"]
+    source["order_lines"] = raw.withColumn("order_date", F.udf(count, "date")("order_date"))
+    report = joinable.load_joinable_star_job(source, FolderWarehouse(scratch), raw.union(raw)).collect()
+    assert ("orders_fact", "dates", "known", 1, 10) in set(map(tuple, report))
+    assert seen.value == 10
+
+
 def test_joinable_star_of_empty_tables(spark, scratch):
     source = {t: df.limit(0) for t, df in silver(spark, [(1, 1, 7, 5, 1, DAY)], [(1, DAY)], [(7, "Ada", 1)]).items()}
     warehouse = FolderWarehouse(scratch)
