@@ -45,7 +45,8 @@ def compact_table(spark: SparkSession, table: Dataset, target_bytes: int = TARGE
     if not crowded.isEmpty():
         rows = table.read(spark).withColumn("_row", F.col("_metadata.row_index"))
         chosen = rows.join(F.broadcast(crowded), F.col(day).eqNullSafe(F.col("_day")))
-        pieces = rewrite.spread(chosen.withColumn("_piece", F.pmod("_row", "needed")), day, "_piece")
+        pieces = chosen.withColumn("_piece", F.pmod("_row", "needed"))
+        pieces = rewrite.spread(pieces, day, "_piece", count=table.read(spark).count())
         rewrite.replace(pieces.drop("_row", "_day", "needed", "_piece"), table)
     after = _file_counts(spark, table, "files_after").withColumnRenamed(day, "_day")
     return plan.join(after, F.col(day).eqNullSafe(F.col("_day"))).select(day, "files_before", "files_after")
@@ -168,7 +169,7 @@ def repair_copy(spark: SparkSession, source: DataFrame, copy: Dataset) -> DataFr
     days = report.select(F.col("order_date").alias("_day"))
     same_day = F.col("order_date").eqNullSafe(F.col("_day"))
     if not days.isEmpty():
-        right = rewrite.spread(source.join(days, same_day, "left_semi"), "order_date")
+        right = rewrite.spread(source.join(days, same_day, "left_semi"), "order_date", count=source.count())
         gone = days.join(source.select("order_date").distinct(), same_day, "left_anti").collect()
         rewrite.replace(right, copy)
         rewrite.clear_partitions(spark, copy, [r[0] for r in gone])

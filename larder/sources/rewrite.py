@@ -22,6 +22,7 @@ from larder.sources import csv_snapshot
 from larder.sources.paths import is_complete, list_folders, path_exists
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,14 @@ class Dataset:
         return spark.read.parquet(self.path)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str, count: int = 0) -> DataFrame:
     """Deal rows out by ``columns`` before a partitioned write, so that equal ones share a file.
 
-    The number of tasks is fixed, as each may have many small files to write.
+    The number of tasks is fixed, as each may have many small files to write.  It is that of
+    shuffles, or more where ``count`` tells that so many rows would make tasks too large.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, -(-count // ROWS_PER_TASK)), *columns)
 
 
 def _switch(spark: SparkSession, dataset: Dataset) -> None:
@@ -63,7 +66,7 @@ def _switch(spark: SparkSession, dataset: Dataset) -> None:
         # Each file of the copy becomes one file of the dataset.
         named = rows.withColumn("_file", F.substring_index(F.input_file_name(), "/", -1))
         (
-            spread(named, dataset.partition_by, "_file")
+            spread(named, dataset.partition_by, "_file", count=rows.count())
             .drop("_file")
             .write.mode("overwrite")
             .option("compression", "zstd")

@@ -58,6 +58,11 @@ def test_daily_sales_tell_orders_apart_after_reducing_lines(spark, sf_small, mon
     assert dealt(spark, monkeypatch, sf_small, sales.daily_sales_by_store, "store_id")
 
 
+def test_rewrites_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rewrite, "ROWS_PER_TASK", 10)
+    assert rewrite.spread(spark.range(300), "id", count=300).rdd.getNumPartitions() == 30
+
+
 def test_pairs_are_listed_for_a_bounded_number_of_lines(spark, sf_small, monkeypatch):
     monkeypatch.setattr(common, "LINES_PER_TASK", 100)
     found = plan(sales.product_pair_cooccurrence(spark, sf_small, min_orders=2))
